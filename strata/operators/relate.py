@@ -117,3 +117,14 @@ def global_sequence(df: DataFrame, order: Order, name: str,
     numbered = indexed.join(F.broadcast(offsets), "_part")
     return (numbered.withColumn(name, (F.col("_offset") + F.col("_local") + 1).cast("int"))
                     .drop("_gid", "_part", "_local", "_offset"))
+
+
+def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Equi-join on shared key names where NULL matches NULL; the keys appear once."""
+    keys = list(keys)
+    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
+    cond = None
+    for k in keys:
+        term = left[k].eqNullSafe(renamed[f"_r_{k}"])
+        cond = term if cond is None else cond & term
+    return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
