@@ -83,7 +83,7 @@ def iso_week_monday(day: str | Column) -> Column:
 
 def text_day(col: str | Column) -> Column:
     """The `yyyy-MM-dd` day of an ISO date or date-time text, as a date (NULL if not a date)."""
-    return F.try_to_date(F.substring(_c(col), 1, 10), F.lit("yyyy-MM-dd"))
+    return F.try_to_date(F.substring(_c(col), 1, 10), "yyyy-MM-dd")
 
 
 def days_between(later: Column, earlier: Column) -> Column:
