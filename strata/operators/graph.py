@@ -15,7 +15,8 @@ CHECKPOINT_EVERY = 3
 
 
 def _cut(df: DataFrame, round_no: int) -> DataFrame:
-    if round_no % CHECKPOINT_EVERY == 0:
+    """Checkpoint every few rounds when the session names a checkpoint folder."""
+    if round_no % CHECKPOINT_EVERY == 0 and df.sparkSession.sparkContext.getCheckpointDir():
         return df.checkpoint(eager=True)
     return df
 
