@@ -11,12 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.session import shared_dir
+
 CHECKPOINT_EVERY = 3
 
 
 def _cut(df: DataFrame, round_no: int) -> DataFrame:
-    """Checkpoint every few rounds when the session names a checkpoint folder."""
-    if round_no % CHECKPOINT_EVERY == 0 and df.sparkSession.sparkContext.getCheckpointDir():
+    """Checkpoint every few rounds into the session's shared folder."""
+    if round_no % CHECKPOINT_EVERY == 0:
+        shared_dir(df.sparkSession)
         return df.checkpoint(eager=True)
     return df
 

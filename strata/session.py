@@ -7,6 +7,7 @@ scripts and tests that own their session.
 from __future__ import annotations
 
 import datetime as _dt
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -71,9 +72,17 @@ def shared_dir(spark: SparkSession) -> str:
     It is the session's checkpoint directory (`spark.checkpoint.dir`); jobs that write
     intermediate tables put them under it so every executor can read them back.
     """
-    found = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    found = sc.getCheckpointDir()
     if not found:
         found = spark.conf.get("spark.checkpoint.dir", None)
+        if found:
+            sc.setCheckpointDir(found)
+    if not found and sc.master.startswith("local"):
+        # A single-machine session (tests, local runs) with no folder set gets a scratch one;
+        # a cluster must name a shared folder itself.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="strata-shared-"))
+        found = sc.getCheckpointDir()
     if not found:
         raise RuntimeError("set spark.checkpoint.dir (a folder every executor can reach) "
                            "before running jobs that write intermediate tables")
