@@ -54,3 +54,49 @@ class Sources:
 
     def table(self, name: str) -> DataFrame:
         return read_source(self.spark, self.source_dir, name)
+
+
+class VersionedTable:
+    """A table kept as immutable versions under `root`, made current by a commit log.
+
+    `commit(df)` writes the rows to `root/v=<n>` and then appends (n, path, mark) to
+    `root/_log`; readers follow the newest logged version, so a write that stops part way
+    is never seen. A new version never overwrites the folder it was computed from.
+    """
+
+    LOG_SCHEMA = "version bigint, path string, mark string"
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def log(self) -> DataFrame:
+        try:
+            return self.spark.read.schema(self.LOG_SCHEMA).parquet(f"{self.root}/_log")
+        except Exception as exc:
+            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+                return self.spark.createDataFrame([], self.LOG_SCHEMA)
+            raise
+
+    def _latest(self):
+        # The log has one row per version: small by construction.
+        rows = self.log().orderBy("version", ascending=False).limit(1).collect()
+        return rows[0] if rows else None
+
+    def current(self) -> DataFrame | None:
+        latest = self._latest()
+        return self.spark.read.parquet(latest.path) if latest else None
+
+    def mark(self) -> str | None:
+        """The mark stored with the current version (e.g. a high-water mark)."""
+        latest = self._latest()
+        return latest.mark if latest else None
+
+    def commit(self, df: DataFrame, mark: str | None = None) -> DataFrame:
+        latest = self._latest()
+        version = (latest.version + 1) if latest else 1
+        path = f"{self.root}/v={version}"
+        df.write.mode("overwrite").parquet(path)
+        self.spark.createDataFrame([(version, path, mark)], self.LOG_SCHEMA).coalesce(1) \
+            .write.mode("append").parquet(f"{self.root}/_log")
+        return self.spark.read.parquet(path)
