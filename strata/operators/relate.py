@@ -44,9 +44,15 @@ def dedup_by_key(df: DataFrame, keys: Sequence[str], order: Order = (),
               .drop("_dedup_rank"))
 
 
-def latest_by_key(df: DataFrame, keys: Sequence[str], newest: Sequence[str]) -> DataFrame:
-    """One row per key: the greatest values of `newest` (NULLs last), then a fixed tie-break."""
-    return dedup_by_key(df, keys, [F.col(c).desc_nulls_last() for c in newest])
+def latest_by_key(df: DataFrame, keys: Sequence[str], newest: Sequence[str],
+                  tie_break: bool = True) -> DataFrame:
+    """One row per key: the greatest values of `newest` (NULLs last), then a fixed tie-break.
+
+    Pass `tie_break=False` when rows equal in keys and `newest` are known to be copies: the
+    choice is then already determined, and the plan reads only the columns its consumer
+    needs instead of every column the tie-break would compare.
+    """
+    return dedup_by_key(df, keys, [F.col(c).desc_nulls_last() for c in newest], tie_break=tie_break)
 
 
 def distinct_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:

@@ -57,7 +57,8 @@ def build_silver_categories(categories: DataFrame, loaded_at: str) -> DataFrame:
         ("entrada_dre", "string", "entrada_dre"), ("considera_custo_dre", "boolean", "considera_custo_dre"),
         (F.lit(loaded_at), None, "_loaded_at"),
     ])
-    return latest_by_key(typed, ["id"], ["versao"])
+    # Rows equal in (id, versao) are copies.
+    return latest_by_key(typed, ["id"], ["versao"], tie_break=False)
 
 
 def build_earliest_due_date(receivables: DataFrame) -> DataFrame:
@@ -146,7 +147,7 @@ def build_revenue_rollup(bills: DataFrame) -> DataFrame:
 
 
 def build_expense_by_parent_category(bills: DataFrame, categories: DataFrame) -> DataFrame:
-    latest = latest_by_key(categories.where(F.col("id").isNotNull()), ["id"], ["versao"])
+    latest = latest_by_key(categories.where(F.col("id").isNotNull()), ["id"], ["versao"], tie_break=False)
     parents = latest.select(F.col("id").alias("category"), F.col("categoria_pai").alias("parent_id"))
     d = bills.where((F.col("tipo") == PAYABLE) & F.col("category").isNotNull())
     joined = d.join(parents, "category", "left")
@@ -177,7 +178,7 @@ def build_top_suppliers_by_spend(bills: DataFrame, people: DataFrame, top: int =
     # Top-k by a sort with a limit: Spark keeps the k best rows per partition, then merges.
     best = per.orderBy(F.col("spend").desc(), F.col("fornecedor_id").asc()).limit(top)
     names = latest_by_key(people.where(F.col("id").isNotNull()).select("id", "nome", "data_alteracao"),
-                          ["id"], ["data_alteracao"])
+                          ["id"], ["data_alteracao"], tie_break=False)
     named = best.join(names.select(F.col("id").alias("fornecedor_id"), F.col("nome").alias("supplier_name")),
                       "fornecedor_id", "left")
     ranked = named.withColumn("_one", F.lit(1)).join(overall, "_one").withColumn(

@@ -57,7 +57,8 @@ def build_silver_installments(installments: DataFrame, loaded_at: str) -> DataFr
         ("evento.data_competencia", "string", "parcela_loaded_at"),
         ("versao", "bigint", "_versao"),
     ])
-    return dedup_by_key(rows, ["parcela_id"], [F.col("_versao").desc_nulls_last()]).drop("_versao")
+    # Rows equal in (id, versao) are copies, so the highest versao decides alone.
+    return dedup_by_key(rows, ["parcela_id"], [F.col("_versao").desc_nulls_last()], tie_break=False).drop("_versao")
 
 
 PAYMENT_TEXT_FIELDS = [
@@ -144,8 +145,10 @@ AUDIT_SEED = 20240101
 
 
 def latest_installments(installments: DataFrame) -> DataFrame:
-    """Installments with an id, one per id: a row with the highest `versao`."""
-    return dedup_by_key(installments.where(F.col("id").isNotNull()), ["id"], [F.col("versao").desc_nulls_last()])
+    """Installments with an id, one per id: a row with the highest `versao` (rows equal in id
+    and versao are copies, so no further tie-break is needed)."""
+    return dedup_by_key(installments.where(F.col("id").isNotNull()), ["id"], [F.col("versao").desc_nulls_last()],
+                        tie_break=False)
 
 
 def latest_payments(installments: DataFrame) -> DataFrame:

@@ -35,7 +35,8 @@ def build_silver_people(people: DataFrame, loaded_at: str) -> DataFrame:
     specs += [(f"endereco.{f}", "string", f"endereco_{f}") for f in ADDRESS_FIELDS]
     specs += [("endereco.estado", "string", "endereco_uf"), ("endereco.pais", "string", "endereco_pais"),
               ("endereco.cep", "string", "endereco_cep"), (F.lit(loaded_at), None, "_loaded_at")]
-    return latest_by_key(typed_projection(rows, specs), ["id"], ["data_alteracao"])
+    # Rows equal in (id, data_alteracao) are copies.
+    return latest_by_key(typed_projection(rows, specs), ["id"], ["data_alteracao"], tie_break=False)
 
 
 def build_silver_customers(people: DataFrame, earliest_due: DataFrame, loaded_at: str) -> DataFrame:
@@ -63,7 +64,7 @@ def build_customers_without_receivables(people: DataFrame, receivables: DataFram
 
 
 def build_persons(people: DataFrame) -> DataFrame:
-    return latest_by_key(require_not_null(people, "id"), ["id"], ["data_alteracao"])
+    return latest_by_key(require_not_null(people, "id"), ["id"], ["data_alteracao"], tie_break=False)
 
 
 def build_people_contacts_normalized(persons: DataFrame) -> DataFrame:
@@ -92,8 +93,8 @@ def build_people_snapshot_diff(people: DataFrame, cutoff: str = SNAPSHOT_CUTOFF)
     snapshot (versions before the cutoff) and the current one."""
     cols = ["nome", "documento", "email", "ativo"]
     rows = require_not_null(people, "id").select("id", "data_alteracao", *cols)
-    old = latest_by_key(rows.where(F.col("data_alteracao") < cutoff), ["id"], ["data_alteracao"])
-    new = latest_by_key(rows, ["id"], ["data_alteracao"])
+    old = latest_by_key(rows.where(F.col("data_alteracao") < cutoff), ["id"], ["data_alteracao"], tie_break=False)
+    new = latest_by_key(rows, ["id"], ["data_alteracao"], tie_break=False)
     o = old.select("id", *[F.col(c).alias(f"o_{c}") for c in cols], F.lit(True).alias("_in_old"))
     n = new.select("id", *[F.col(c).alias(f"n_{c}") for c in cols], F.lit(True).alias("_in_new"))
     both = o.join(n, "id", "full_outer")
@@ -123,7 +124,7 @@ def people_versions(people: DataFrame) -> DataFrame:
     """One row per (id, data_alteracao) with an id; copies collapse to one."""
     rows = require_not_null(people, "id").select(
         "id", F.col("data_alteracao").alias("valid_from"), "nome", "ativo", "email")
-    return dedup_by_key(rows, ["id", "valid_from"])
+    return dedup_by_key(rows, ["id", "valid_from"], tie_break=False)
 
 
 def merge_people_history(history: DataFrame | None, people: DataFrame) -> DataFrame:

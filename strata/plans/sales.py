@@ -59,7 +59,8 @@ def build_high_value_sales(sales_with_customers: DataFrame, bound: float = HIGH_
 
 
 def build_sales(sale_orders: DataFrame) -> DataFrame:
-    return latest_by_key(sale_orders.where(F.col("id").isNotNull()), ["id"], ["data_alteracao"])
+    # Rows equal in (id, data_alteracao) are copies.
+    return latest_by_key(sale_orders.where(F.col("id").isNotNull()), ["id"], ["data_alteracao"], tie_break=False)
 
 
 def build_sales_monthly_by_state(sales: DataFrame) -> DataFrame:

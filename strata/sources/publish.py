@@ -9,14 +9,22 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 RESULT_SCHEMA = "table_name string, row_count bigint, content_hash_match boolean"
 
 
 def same_rows(a: DataFrame, b: DataFrame) -> bool:
-    """True when two tables hold exactly the same multiset of rows (an exact check: both
-    differences are computed with shuffles, never by collecting either side)."""
-    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+    """True when two tables hold exactly the same multiset of rows.
+
+    Exact, in one shuffle: rows of `a` count +1 and rows of `b` count -1, grouped by every
+    column (nested values compared whole, NULL equal to NULL); any group whose count is
+    not zero is a difference. Partial aggregation folds repeated rows before the shuffle.
+    """
+    signed = (a.select(*a.columns, F.lit(1).alias("_side"))
+              .unionByName(b.select(*a.columns, F.lit(-1).alias("_side"))))
+    diff = signed.groupBy(*a.columns).agg(F.sum("_side").alias("_net")).where(F.col("_net") != 0)
+    return diff.isEmpty()
 
 
 def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], gold_root: str | None = None,
