@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -129,12 +130,16 @@ def validate(bronze: Sources, loaded_at: str) -> dict[str, DataFrame]:
 
 
 def silver_refresh_job(spark: SparkSession, bronze_dir: str, lake_root: str, resume: bool = False,
-                       after_table: Callable[[str], None] | None = None) -> DataFrame:
+                       after_table: Callable[[str], None] | None = None, parallel: int = 4) -> DataFrame:
     """Write all sixteen Silver tables; returns (table_name, row_count) of the run.
 
     With `resume`, an unfinished run under `lake_root` is completed with its own run id and
     load time; otherwise (or when none is open) a new run starts. `after_table` is called
     with each table name once that table is committed.
+
+    Tables of one level (those built from Bronze, then those built from Silver) are written
+    by up to `parallel` concurrent Spark jobs, so small tables do not leave the cluster
+    idle; each table is committed to the log by this thread once its files are complete.
     """
     bronze = Sources(spark, bronze_dir)
     found = unfinished_run(spark, lake_root) if resume else None
@@ -151,19 +156,27 @@ def silver_refresh_job(spark: SparkSession, bronze_dir: str, lake_root: str, res
     def written(name: str) -> DataFrame:
         return spark.read.parquet(table_run_path(lake_root, name, run_id))
 
-    for name in SILVER_TABLES:
-        if name in done:
-            continue
+    def write(name: str) -> tuple[str, int, str]:
         if name in FROM_BRONZE:
             df = FROM_BRONZE[name](bronze, loaded_at)
         else:
             df = FROM_SILVER[name](bronze, written, loaded_at)
         path = table_run_path(lake_root, name, run_id)
         df.write.mode("overwrite").parquet(path)
-        count = spark.read.parquet(path).count()
-        _append(spark, lake_root, "commits", [(run_id, loaded_at, name, count, path)], COMMITS_SCHEMA)
-        if after_table is not None:
-            after_table(name)
+        return name, spark.read.parquet(path).count(), path
+
+    for level in (list(FROM_BRONZE), list(FROM_SILVER)):
+        todo = [n for n in level if n not in done]
+        with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+            futures = {pool.submit(write, n): n for n in todo}
+            pending = dict(futures)
+            for name in todo:
+                future = next(f for f, n in pending.items() if n == name)
+                table, count, path = future.result()
+                del pending[future]
+                _append(spark, lake_root, "commits", [(run_id, loaded_at, table, count, path)], COMMITS_SCHEMA)
+                if after_table is not None:
+                    after_table(table)
     _append(spark, lake_root, "runs", [(run_id, loaded_at, "finished")], RUNS_SCHEMA)
     return (commits(spark, lake_root).where(F.col("run_id") == run_id)
             .select("table_name", "row_count"))
