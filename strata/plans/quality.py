@@ -47,11 +47,11 @@ def column_profile(df: DataFrame, table_name: str) -> DataFrame:
         aggs.append(F.count(F.col(c)).alias(f"n_{c}"))
         aggs.append(F.countDistinct(F.col(c)).alias(f"d_{c}"))
     one = df.agg(*aggs)
-    stacked = [one.select(F.lit(table_name).alias("table_name"), F.lit(c).alias("column_name"),
-                          F.col("_rows").alias("rows"), (F.col("_rows") - F.col(f"n_{c}")).alias("nulls"),
-                          F.col(f"d_{c}").alias("distinct_values"))
-               for c in df.columns]
-    return reduce(DataFrame.unionByName, stacked)
+    # Unpivot the one-row result into one row per column.
+    parts = ", ".join(f"'{c}', `n_{c}`, `d_{c}`" for c in df.columns)
+    stacked = one.select("_rows", F.expr(f"stack({len(df.columns)}, {parts}) AS (column_name, _present, distinct_values)"))
+    return stacked.select(F.lit(table_name).alias("table_name"), "column_name", F.col("_rows").alias("rows"),
+                          (F.col("_rows") - F.col("_present")).alias("nulls"), "distinct_values")
 
 
 def repeated_key_report(spark: SparkSession, source_dir: str) -> DataFrame:
