@@ -7,6 +7,7 @@ previous copy, then read back and checked against the Silver rows.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,15 +29,16 @@ def same_rows(a: DataFrame, b: DataFrame) -> bool:
 
 
 def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], gold_root: str | None = None,
-                   fmt: str = "parquet", options: dict[str, str] | None = None) -> DataFrame:
+                   fmt: str = "parquet", options: dict[str, str] | None = None, parallel: int = 4) -> DataFrame:
     """Write each table to the store and verify the copy; one result row per table.
 
     File formats write to `<gold_root>/<table>`; `fmt="jdbc"` writes to the table of the
-    same name with the given connection options (url, user, ...).
+    same name with the given connection options (url, user, ...). Tables are independent,
+    so up to `parallel` of them are copied by concurrent Spark jobs.
     """
     options = dict(options or {})
-    results = []
-    for name, df in tables.items():
+
+    def publish(name: str, df: DataFrame) -> tuple[str, int, bool]:
         writer = df.write.format(fmt).mode("overwrite").options(**options)
         if fmt == "jdbc":
             writer.option("dbtable", name).save()
@@ -45,7 +47,10 @@ def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], gold_root:
             path = f"{gold_root.rstrip('/')}/{name}"
             writer.save(path)
             copy = spark.read.format(fmt).options(**options).load(path)
-        results.append((name, copy.count(), same_rows(df, copy.select(*df.columns))))
+        return name, copy.count(), same_rows(df, copy.select(*df.columns))
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        results = list(pool.map(lambda item: publish(*item), tables.items()))
     return spark.createDataFrame(results, RESULT_SCHEMA)
 
 
