@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.functions.columns import array_last, array_last_field, money, nested_to_text
+from strata.functions.columns import array_last, array_last_field, money, nested_to_text, text_day
 from strata.operators.relate import dedup_by_key, left_join_zero_fill
 from strata.operators.shape import flag_filter, require_not_null, typed_projection
 from strata.session import run_stamp
@@ -197,8 +197,7 @@ def build_payment_delay_quantiles(payments: DataFrame, accuracy: int = 10_000) -
     """Approximate delay percentiles per due month (rank error at most 1/accuracy of the count)."""
     p = payments.where(F.col("data_pagamento").isNotNull() & F.col("data_vencimento").isNotNull()).select(
         F.substring("data_vencimento", 1, 7).alias("month"),
-        F.datediff(F.to_date(F.substring("data_pagamento", 1, 10)),
-                   F.to_date(F.substring("data_vencimento", 1, 10))).alias("delay"))
+        F.datediff(text_day("data_pagamento"), text_day("data_vencimento")).alias("delay"))
     q = F.percentile_approx("delay", [0.5, 0.9, 0.99], accuracy)
     g = p.groupBy("month").agg(F.count(F.lit(1)).alias("payments"), q.alias("_q"))
     return g.select("month", "payments", *[F.col("_q")[i].cast("double").alias(n)
@@ -220,7 +219,7 @@ def build_audit_sample_payments(payments: DataFrame, k: int = AUDIT_SAMPLE_SIZE,
 
 
 def build_overdue_installments(installments: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    days = F.datediff(F.lit(as_of).cast("date"), F.to_date(F.substring("data_vencimento", 1, 10)))
+    days = F.datediff(F.lit(as_of).cast("date"), text_day("data_vencimento"))
     return (installments.where((F.col("nao_pago") > 0) & (days >= 1))
             .select(F.col("id").alias("parcela_id"), F.col("conta_financeira.id").alias("id_conta_financeira"),
                     F.col("evento.tipo").alias("tipo_evento"), "nao_pago", days.cast("int").alias("days_overdue")))

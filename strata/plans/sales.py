@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.functions.columns import money
+from strata.functions.columns import money, text_day
 from strata.operators.ranking import value_rank
 from strata.operators.relate import latest_by_key
 from strata.operators.shape import threshold_filter, typed_projection
@@ -91,7 +91,7 @@ def build_customer_rfm(sales: DataFrame, as_of: str = RFM_AS_OF) -> DataFrame:
            .agg(F.max(F.substring("data", 1, 10)).alias("_last"), F.count(F.lit(1)).alias("frequency"),
                 F.sum("total").alias("monetary")))
     per = per.withColumn("recency_days",
-                         F.datediff(F.lit(as_of).cast("date"), F.to_date("_last")).cast("int"))
+                         F.datediff(F.lit(as_of).cast("date"), text_day("_last")).cast("int"))
     per = per.withColumn("_neg_recency", -F.col("recency_days"))
     ranked = value_rank(value_rank(value_rank(per, "_neg_recency", "_rr"), "frequency", "_fr"), "monetary", "_mr")
     n = F.broadcast(per.agg(F.count(F.lit(1)).alias("_n")).withColumn("_one", F.lit(1)))
@@ -106,7 +106,7 @@ def build_customer_cohorts(sales: DataFrame) -> DataFrame:
     months = s.select(F.col("cliente.id").alias("c"), F.substring("data", 1, 7).alias("month")).distinct()
     first = months.groupBy("c").agg(F.min("month").alias("cohort"))
     def as_date(m):
-        return F.to_date(F.concat(m, F.lit("-01")))
+        return text_day(F.concat(m, F.lit("-01")))
     joined = months.join(first, "c").withColumn(
         "month_offset", F.months_between(as_date(F.col("month")), as_date(F.col("cohort"))).cast("int"))
     return joined.groupBy("cohort", "month_offset").agg(F.count(F.lit(1)).alias("customers"))
