@@ -434,3 +434,27 @@ d AS (SELECT regexp_replace(trim(regexp_replace(lower(descricao), '\\s+', ' ', '
 c AS (SELECT description, count(*) AS n FROM d GROUP BY 1)
 SELECT description, CAST(n AS DOUBLE) AS estimated_count FROM c WHERE n > (SELECT sum(n) FROM c) * 0.001
 """
+
+
+def build_ledger_monthly_by_category(ledger: DataFrame) -> DataFrame:
+    """Bills and amounts per due month, kind and main category of the ledger: the table a
+    monthly revenue/expense dashboard reads."""
+    return (ledger.groupBy(F.substring("data_vencimento", 1, 7).alias("month"), "tipo",
+                           "categoria_principal_id", "categoria_principal_nome")
+            .agg(F.count(F.lit(1)).alias("bills"), F.sum(F.col("total").cast("double")).alias("total"),
+                 F.sum(F.col("pago").cast("double")).alias("pago"),
+                 F.sum(F.col("nao_pago").cast("double")).alias("nao_pago")))
+
+
+def ledger_monthly_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bills, total, paid and unpaid per due month, kind and main category of the ledger."""
+    return build_ledger_monthly_by_category(silver_ledger(spark, source_dir))
+
+
+LEDGER_MONTHLY_BY_CATEGORY_SQL = f"""
+WITH l AS ({SILVER_LEDGER_SQL})
+SELECT substr(data_vencimento, 1, 7) AS month, tipo, categoria_principal_id, categoria_principal_nome,
+       count(*) AS bills, sum(CAST(total AS DOUBLE)) AS total, sum(CAST(pago AS DOUBLE)) AS pago,
+       sum(CAST(nao_pago AS DOUBLE)) AS nao_pago
+FROM l GROUP BY 1, 2, 3, 4
+"""
