@@ -7,11 +7,12 @@ greatest `data_alteracao` (rows equal in id and `data_alteracao` are copies).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.columns import array_first, clean_email, digits_only, flag_label, normal_city, value_if
 from strata.operators.graph import connected_components
+from strata.operators.order_stats import next_in_order
 from strata.operators.relate import dedup_by_key, global_sequence, latest_by_key
 from strata.operators.shape import array_member_filter, require_not_null, typed_projection
 from strata.plans.bills import build_earliest_due_date
@@ -113,11 +114,12 @@ def build_people_history(versions: DataFrame) -> DataFrame:
     the next greater one of the same id (NULL and current for the latest).
 
     `versions` holds (id, valid_from, nome, ativo, email), one row per (id, valid_from).
+    The next version is found in the global (id, valid_from) order, so a person with a
+    very long history does not land in one task.
     """
-    w = Window.partitionBy("id").orderBy("valid_from")
-    nxt = F.lead("valid_from").over(w)
-    return versions.select("id", "valid_from", nxt.alias("valid_to"), nxt.isNull().alias("is_current"),
-                           "nome", "ativo", "email")
+    with_next = next_in_order(versions, ["id"], "valid_from", "valid_to")
+    return with_next.select("id", "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"),
+                            "nome", "ativo", "email")
 
 
 def people_versions(people: DataFrame) -> DataFrame:
