@@ -16,11 +16,16 @@ from strata.session import shared_dir
 CHECKPOINT_EVERY = 3
 
 
+def _materialise(df: DataFrame) -> DataFrame:
+    """Write a round's table to the session's shared checkpoint folder and read it back."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _cut(df: DataFrame, round_no: int) -> DataFrame:
     """Checkpoint every few rounds into the session's shared folder."""
     if round_no % CHECKPOINT_EVERY == 0:
-        shared_dir(df.sparkSession)
-        return df.checkpoint(eager=True)
+        return _materialise(df)
     return df
 
 
@@ -36,15 +41,14 @@ def connected_components(members: DataFrame, max_rounds: int = 100) -> DataFrame
     """
     edges = members.where(F.col("node").isNotNull() & F.col("key").isNotNull()).distinct()
     labels = members.select("node").where(F.col("node").isNotNull()).distinct().withColumn("label", F.col("node"))
-    for round_no in range(1, max_rounds + 1):
+    for _ in range(max_rounds):
         key_label = edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("klabel"))
         node_best = edges.join(key_label, "key").groupBy("node").agg(F.min("klabel").alias("best"))
-        updated = (labels.join(node_best, "node", "left")
-                   .select("node", F.least(F.col("label"), F.coalesce(F.col("best"), F.col("label"))).alias("label")))
-        updated = _cut(updated, round_no)
-        changed = updated.join(labels.withColumnRenamed("label", "old"), "node").where(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels = updated
+        # One materialised table per round: it feeds both the change test and the next round.
+        step = _materialise(labels.join(node_best, "node", "left").select(
+            "node", "label", F.least(F.col("label"), F.coalesce(F.col("best"), F.col("label"))).alias("new")))
+        changed = step.where(F.col("new") < F.col("label")).limit(1).count()
+        labels = step.select("node", F.col("new").alias("label"))
         if changed == 0:
             break
     return labels.withColumnRenamed("label", "component")
