@@ -104,6 +104,7 @@ def value_if(flag: str | Column, value: str | Column) -> Column:
 
 
 def default_value(col: str | Column, default) -> Column:
+    """Replace NULL with a constant."""
     return F.coalesce(_c(col), F.lit(default))
 
 
@@ -133,6 +134,7 @@ def array_last_field(array: str | Column, field: str) -> Column:
 
 
 def net_amount(a: str | Column, b: str | Column) -> Column:
+    """Difference of two measures."""
     return _c(a) - _c(b)
 
 

@@ -56,6 +56,7 @@ def latest_by_key(df: DataFrame, keys: Sequence[str], newest: Sequence[str],
 
 
 def distinct_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Distinct rows of a projection."""
     return df.select(*cols).distinct()
 
 

@@ -114,6 +114,7 @@ def build_bills(payables: DataFrame, receivables: DataFrame) -> DataFrame:
 
 
 def build_open_items_aging(bills: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Open bills (nao_pago > 0) per kind and days-past-due bucket at `as_of`."""
     days = F.datediff(F.lit(as_of).cast("date"), text_day("data_vencimento"))
     bucket = (F.when(F.col("data_vencimento").isNull(), F.lit("no_due_date"))
               .when(days <= 0, F.lit("not_due"))
@@ -127,6 +128,7 @@ def build_open_items_aging(bills: DataFrame, as_of: str = DEFAULT_AS_OF) -> Data
 
 
 def build_receivable_collection_rate(bills: DataFrame) -> DataFrame:
+    """Per due month of receivables: bills, amount due, amount received and their ratio."""
     r = bills.where((F.col("tipo") == RECEIVABLE) & F.col("data_vencimento").isNotNull())
     g = (r.groupBy(F.substring("data_vencimento", 1, 7).alias("month"))
          .agg(F.count(F.lit(1)).alias("bills"), F.sum("total").alias("due"), F.sum("pago").alias("received")))
@@ -147,6 +149,7 @@ def build_revenue_rollup(bills: DataFrame) -> DataFrame:
 
 
 def build_expense_by_parent_category(bills: DataFrame, categories: DataFrame) -> DataFrame:
+    """Bills to pay per parent of their category (newest category version) and due year."""
     latest = latest_by_key(categories.where(F.col("id").isNotNull()), ["id"], ["versao"], tie_break=False)
     parents = latest.select(F.col("id").alias("category"), F.col("categoria_pai").alias("parent_id"))
     d = bills.where((F.col("tipo") == PAYABLE) & F.col("category").isNotNull())
@@ -156,6 +159,7 @@ def build_expense_by_parent_category(bills: DataFrame, categories: DataFrame) ->
 
 
 def build_unknown_bill_categories(bills: DataFrame, categories: DataFrame) -> DataFrame:
+    """Each (bill, category id) whose category id is missing from the categories table."""
     listed = (bills.select("tipo", "id", F.explode("categorias").alias("c"))
               .select("tipo", "id", F.col("c.id").alias("categoria_id"), F.col("c.nome").alias("categoria_nome"))
               .where(F.col("categoria_id").isNotNull()))
@@ -171,6 +175,7 @@ def _one_row(df: DataFrame) -> DataFrame:
 
 
 def build_top_suppliers_by_spend(bills: DataFrame, people: DataFrame, top: int = 10) -> DataFrame:
+    """The `top` suppliers by total billed, with their share of all supplier spend."""
     p = bills.where((F.col("tipo") == PAYABLE) & F.col("party_id").isNotNull() & F.col("total").isNotNull())
     per = (p.groupBy(F.col("party_id").alias("fornecedor_id"))
            .agg(F.count(F.lit(1)).alias("bills"), F.sum("total").alias("spend")))

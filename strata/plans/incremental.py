@@ -61,6 +61,7 @@ def bill_rows(payables: DataFrame, receivables: DataFrame) -> DataFrame:
 
 
 def merge_bills(current: DataFrame | None, changed: DataFrame) -> DataFrame:
+    """Current bills after merging changed rows: the newest change per (tipo, id) wins."""
     both = changed if current is None else current.select(*BILL_TARGET).unionByName(changed)
     return dedup_by_key(both, ["tipo", "id"], [F.col("data_alteracao").desc_nulls_last()])
 

@@ -170,6 +170,7 @@ def latest_payments(installments: DataFrame) -> DataFrame:
 
 
 def build_cash_flow_monthly(payments: DataFrame) -> DataFrame:
+    """Inflow, outflow and net of revenue and expense payments per payment month."""
     typed = payments.where(F.col("tipo_evento").isin(REVENUE, EXPENSE))
     inflow = F.sum(F.when(F.col("tipo_evento") == REVENUE, F.col("valor_liquido")).otherwise(F.lit(0.0)))
     outflow = F.sum(F.when(F.col("tipo_evento") == EXPENSE, F.col("valor_liquido")).otherwise(F.lit(0.0)))
@@ -180,6 +181,7 @@ def build_cash_flow_monthly(payments: DataFrame) -> DataFrame:
 
 
 def build_payment_charges_monthly(payments: DataFrame) -> DataFrame:
+    """Payment count and summed charges per payment month and normalised method."""
     sums = [F.coalesce(F.sum(f), F.lit(0.0)).alias(f) for f in PAYMENT_MONEY_FIELDS]
     return (payments.groupBy(F.substring("data_pagamento", 1, 7).alias("month"),
                              F.upper(F.trim(F.col("metodo_pagamento"))).alias("method"))
@@ -187,6 +189,7 @@ def build_payment_charges_monthly(payments: DataFrame) -> DataFrame:
 
 
 def build_duplicate_nsu_payments(payments: DataFrame) -> DataFrame:
+    """Payments whose trimmed transaction number is shared by two or more payments."""
     p = payments.select(F.trim(F.col("nsu")).alias("nsu"), "baixa_id", "parcela_id").where(
         F.col("nsu").isNotNull() & (F.col("nsu") != ""))
     shared = p.groupBy("nsu").agg(F.count(F.lit(1)).alias("shared")).where(F.col("shared") >= 2)
@@ -219,6 +222,7 @@ def build_audit_sample_payments(payments: DataFrame, k: int = AUDIT_SAMPLE_SIZE,
 
 
 def build_overdue_installments(installments: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Installments still open after their due date at `as_of`, with days overdue."""
     days = F.datediff(F.lit(as_of).cast("date"), text_day("data_vencimento"))
     return (installments.where((F.col("nao_pago") > 0) & (days >= 1))
             .select(F.col("id").alias("parcela_id"), F.col("conta_financeira.id").alias("id_conta_financeira"),
@@ -246,6 +250,7 @@ ALLOCATION_COLUMNS = ["parcela_id", "rateio_pos", "centro_pos", "id_categoria",
 
 
 def build_cost_center_monthly(lines: DataFrame) -> DataFrame:
+    """Revenue, expense and line count per cost centre and accrual month."""
     rows = lines.where(F.col("id_centro_custo").isNotNull())
     rev = F.sum(F.when(F.col("tipo_evento") == REVENUE, F.col("centro_valor")).otherwise(F.lit(0.0)))
     exp = F.sum(F.when(F.col("tipo_evento") == EXPENSE, F.col("centro_valor")).otherwise(F.lit(0.0)))
@@ -271,12 +276,14 @@ def build_paid_amount_mismatches(installments: DataFrame) -> DataFrame:
 
 
 def build_unreconciled_installments(installments: DataFrame) -> DataFrame:
+    """Paid but unreconciled installments per account, with their paid amount."""
     rows = installments.where((F.col("valor_pago") > 0) & ~F.coalesce(F.col("conciliado"), F.lit(False)))
     return (rows.groupBy(F.col("conta_financeira.id").alias("id_conta_financeira"))
             .agg(F.count(F.lit(1)).alias("installments"), F.sum("valor_pago").alias("amount")))
 
 
 def build_installments_unknown_accounts(installments: DataFrame, bank_accounts: DataFrame) -> DataFrame:
+    """Installments whose account is missing or unknown, per carried account id."""
     known = bank_accounts.where(F.col("id").isNotNull()).select(F.col("id").alias("id_conta_financeira")).distinct()
     rows = installments.select(F.col("conta_financeira.id").alias("id_conta_financeira"), "valor_pago", "nao_pago")
     unknown = rows.join(known, "id_conta_financeira", "left_anti")

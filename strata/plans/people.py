@@ -58,6 +58,7 @@ def build_silver_customers(people: DataFrame, earliest_due: DataFrame, loaded_at
 
 
 def build_customers_without_receivables(people: DataFrame, receivables: DataFrame) -> DataFrame:
+    """Customer ids (with their row count) that no receivable names."""
     customers = array_member_filter(require_not_null(people, "id"), "perfis", CUSTOMER_ROLE)
     versions = customers.groupBy("id").agg(F.count(F.lit(1)).alias("versions"))
     billed = receivables.where(F.col("cliente.id").isNotNull()).select(F.col("cliente.id").alias("id"))
@@ -65,6 +66,7 @@ def build_customers_without_receivables(people: DataFrame, receivables: DataFram
 
 
 def build_persons(people: DataFrame) -> DataFrame:
+    """Newest version of every person with an id."""
     return latest_by_key(require_not_null(people, "id"), ["id"], ["data_alteracao"], tie_break=False)
 
 

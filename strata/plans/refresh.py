@@ -66,6 +66,7 @@ def _log_path(root: str, name: str) -> str:
 
 
 def table_run_path(root: str, table: str, run_id: str) -> str:
+    """Folder of one table as written by one run."""
     return f"{root.rstrip('/')}/silver/{table}/run={run_id}"
 
 
@@ -87,10 +88,12 @@ def _append(spark: SparkSession, root: str, name: str, rows: list[tuple], schema
 
 
 def runs(spark: SparkSession, root: str) -> DataFrame:
+    """The run log: one row per run start and finish."""
     return _read_log(spark, root, "runs", RUNS_SCHEMA)
 
 
 def commits(spark: SparkSession, root: str) -> DataFrame:
+    """The commit log: one row per table a run finished writing."""
     return _read_log(spark, root, "commits", COMMITS_SCHEMA)
 
 

@@ -55,21 +55,25 @@ def build_sales_with_customers(sale_orders: DataFrame, people: DataFrame) -> Dat
 
 
 def build_high_value_sales(sales_with_customers: DataFrame, bound: float = HIGH_VALUE) -> DataFrame:
+    """Rows with a total strictly above `bound`."""
     return threshold_filter(sales_with_customers, "total", bound)
 
 
 def build_sales(sale_orders: DataFrame) -> DataFrame:
     # Rows equal in (id, data_alteracao) are copies.
+    """Newest version of every sale with an id."""
     return latest_by_key(sale_orders.where(F.col("id").isNotNull()), ["id"], ["data_alteracao"], tie_break=False)
 
 
 def build_sales_monthly_by_state(sales: DataFrame) -> DataFrame:
+    """Sales count and value per sale month and normalised customer state."""
     return (sales.groupBy(F.substring("data", 1, 7).alias("month"),
                           F.upper(F.trim(F.col("cliente.estado"))).alias("state"))
             .agg(F.count(F.lit(1)).alias("sales"), F.sum("total").alias("total")))
 
 
 def build_sale_status_summary(sales: DataFrame, sale_details: DataFrame) -> DataFrame:
+    """Sales per month under each distinct detail status ('SEM_DETALHE' when none)."""
     statuses = (sale_details.where(F.col("sales_id").isNotNull())
                 .select(F.col("sales_id").alias("id"), F.upper(F.trim(F.col("venda.situacao.nome"))).alias("status"))
                 .where(F.col("status").isNotNull()).distinct())
@@ -102,6 +106,7 @@ def build_customer_rfm(sales: DataFrame, as_of: str = RFM_AS_OF) -> DataFrame:
 
 
 def build_customer_cohorts(sales: DataFrame) -> DataFrame:
+    """Distinct customers per first-sale month and months since it."""
     s = sales.where(F.col("cliente.id").isNotNull() & F.col("data").isNotNull())
     months = s.select(F.col("cliente.id").alias("c"), F.substring("data", 1, 7).alias("month")).distinct()
     first = months.groupBy("c").agg(F.min("month").alias("cohort"))
@@ -113,6 +118,7 @@ def build_customer_cohorts(sales: DataFrame) -> DataFrame:
 
 
 def build_sales_detail_gaps(sale_orders: DataFrame, sale_details: DataFrame) -> DataFrame:
+    """Sale ids without detail rows and detail ids without a sale, with row counts."""
     sales = sale_orders.where(F.col("id").isNotNull()).groupBy("id").agg(F.count(F.lit(1)).alias("rows"))
     details = (sale_details.where(F.col("sales_id").isNotNull())
                .groupBy(F.col("sales_id").alias("id")).agg(F.count(F.lit(1)).alias("rows")))

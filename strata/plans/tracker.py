@@ -106,6 +106,7 @@ def space_names(spaces: DataFrame) -> DataFrame:
 
 
 def build_time_entries_enriched(entries: DataFrame, users: DataFrame, spaces: DataFrame) -> DataFrame:
+    """Entries with their user's and space's names (unknown ones kept with NULL)."""
     joined = (entries.join(user_names(users), "user_id", "left")
                      .join(space_names(spaces), "space_id", "left"))
     return joined.select(
@@ -114,6 +115,7 @@ def build_time_entries_enriched(entries: DataFrame, users: DataFrame, spaces: Da
 
 
 def build_hours_by_user_day(entries: DataFrame) -> DataFrame:
+    """Hours, entries and billable hours per user and UTC start day."""
     return (entries.groupBy("user_id", F.col("work_date").cast("string").alias("work_day"))
             .agg(F.sum("hours").alias("hours"), F.count(F.lit(1)).alias("entries"),
                  F.sum(F.when(F.col("billable"), F.col("hours")).otherwise(F.lit(0.0))).alias("billable_hours")))
@@ -124,6 +126,7 @@ def _month(entries: DataFrame) -> DataFrame:
 
 
 def build_hours_by_space_month(entries: DataFrame, spaces: DataFrame) -> DataFrame:
+    """Hours and distinct users per space id (NULL its own group) and month."""
     sums = (_month(entries).groupBy("space_id", "month")
             .agg(F.sum("hours").alias("hours"), F.countDistinct("user_id").alias("users")))
     names = space_names(spaces)
@@ -149,6 +152,7 @@ def build_weekly_timesheet(entries: DataFrame) -> DataFrame:
 
 
 def build_billable_hours_monthly(entries: DataFrame, users: DataFrame) -> DataFrame:
+    """Billable and other hours per user and month, with the billable share."""
     sums = (_month(entries).groupBy("user_id", "month").agg(
         F.sum(F.when(F.col("billable"), F.col("hours")).otherwise(F.lit(0.0))).alias("billable_hours"),
         F.sum(F.when(F.col("billable"), F.lit(0.0)).otherwise(F.col("hours"))).alias("other_hours")))

@@ -13,6 +13,7 @@ DEFAULT_FORMAT = "parquet"
 
 
 def table_path(root: str, layer: str | None, table: str) -> str:
+    """Path of a table: `<root>/<layer>/<table>.parquet`, or `<root>/<table>.parquet`."""
     base = root.rstrip("/")
     return f"{base}/{layer}/{table}.parquet" if layer else f"{base}/{table}.parquet"
 
