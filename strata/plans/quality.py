@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from strata.operators.graph import descend_from_roots
 from strata.operators.relate import latest_by_key
 from strata.sources.lake import Sources
-from strata.sources.schemas import BRONZE_KEYS, BRONZE_TABLES
+from strata.sources.schemas import BRONZE_COLUMNS, BRONZE_KEYS, BRONZE_TABLES
 
 
 def key_repetition(df: DataFrame, key: str, table_name: str) -> DataFrame:
@@ -102,3 +102,33 @@ SELECT l.id, CASE WHEN l.cyc THEN NULL ELSE w.cur END AS root_id,
        CASE WHEN l.cyc THEN NULL ELSE w.path END AS path, l.cyc AS cycle
 FROM last l JOIN walk w ON w.id = l.id AND w.depth = l.d
 """
+
+
+def _repeated_key_sql(table: str, key: str) -> str:
+    return f"""
+SELECT '{table}' AS table_name, CAST(sum(n) AS BIGINT) AS rows,
+       CAST(coalesce(sum(CASE WHEN k IS NULL THEN n END), 0) AS BIGINT) AS null_keys,
+       CAST(count(k) AS BIGINT) AS distinct_keys,
+       CAST(count(CASE WHEN k IS NOT NULL AND n > 1 THEN 1 END) AS BIGINT) AS repeated_keys,
+       CAST(count(CASE WHEN k IS NOT NULL AND v > 1 THEN 1 END) AS BIGINT) AS conflicting_keys,
+       CAST(sum(n) - sum(v) AS BIGINT) AS exact_repeats
+FROM (SELECT k, sum(c) AS n, count(*) AS v FROM (SELECT {key} AS k, count(*) AS c FROM {table} GROUP BY ALL_ROWS)
+      GROUP BY k)"""
+
+
+def _profile_sql(table: str) -> str:
+    cols = BRONZE_COLUMNS[table]
+    parts = [f"""SELECT '{table}' AS table_name, '{c}' AS column_name, count(*) AS rows,
+       count(*) - count("{c}") AS nulls, count(DISTINCT "{c}") AS distinct_values FROM {table}""" for c in cols]
+    return "\nUNION ALL\n".join(parts)
+
+
+def _group_all_rows(table: str) -> str:
+    return ", ".join(f'"{c}"' for c in BRONZE_COLUMNS[table])
+
+
+REPEATED_KEY_REPORT_SQL = "\nUNION ALL\n".join(
+    _repeated_key_sql(t, BRONZE_KEYS[t]).replace("GROUP BY ALL_ROWS", f"GROUP BY {_group_all_rows(t)}")
+    for t in BRONZE_TABLES)
+
+TABLE_PROFILE_SQL = "\nUNION ALL\n".join(_profile_sql(t) for t in BRONZE_TABLES)

@@ -50,3 +50,16 @@ def test_table_profile(spark, odd):
         for c in cols:
             want = con.sql(f'SELECT count(*), count(*) - count("{c}"), count(DISTINCT "{c}") FROM {t}').fetchall()[0]
             assert got[(t, c)] == tuple(want), (t, c)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_reports_match_reference_sql(spark, request, folder):
+    source = request.getfixturevalue(folder)
+    assert_same(Q.repeated_key_report(spark, source), duck(source), Q.REPEATED_KEY_REPORT_SQL)
+    assert_same(Q.table_profile(spark, source), duck(source), Q.TABLE_PROFILE_SQL)
+
+
+def test_declared_column_lists_match_schemas(spark):
+    from strata.sources.schemas import BRONZE_COLUMNS, bronze_schema
+    for t in BRONZE_TABLES:
+        assert BRONZE_COLUMNS[t] == [f.name for f in bronze_schema(t).fields]
