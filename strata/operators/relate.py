@@ -103,16 +103,19 @@ def global_sequence(df: DataFrame, order: Order, name: str,
                     partitions: int | None = None) -> DataFrame:
     """Number all rows 1, 2, 3... in `order`, without moving every row to one task.
 
-    Rows are range-partitioned on the order (extended with every scalar column so even a
-    value shared by a third of the rows spreads over several partitions), sorted inside each
-    partition and given a local index. The per-partition row counts - one row per
-    partition - give running offsets. Ties that remain are exact copies, whose relative
-    order cannot be observed.
+    Rows are range-partitioned on the order, extended with every scalar column and finally
+    with the row's position in its input partition. That position separates exact copies,
+    so even a group of identical rows holding a third of the table spreads over several
+    range partitions. Rows are sorted inside each partition and given a local index; the
+    per-partition row counts - one row per partition - give running offsets. Copies
+    receive consecutive numbers in some order, which cannot be observed in the result.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sort = list(order) + [F.col(c).asc_nulls_last() for c in _atomic_columns(df, [])]
-    ranged = df.repartitionByRange(n, *sort).sortWithinPartitions(*sort)
+    spread = df.withColumn("_spread", F.monotonically_increasing_id())
+    sort = (list(order) + [F.col(c).asc_nulls_last() for c in _atomic_columns(df, [])]
+            + [F.col("_spread").asc()])
+    ranged = spread.repartitionByRange(n, *sort).sortWithinPartitions(*sort)
     gid = F.monotonically_increasing_id()
     indexed = (ranged.withColumn("_gid", gid)
                      .withColumn("_part", F.shiftright(F.col("_gid"), 33))
@@ -123,7 +126,7 @@ def global_sequence(df: DataFrame, order: Order, name: str,
     # One row per partition, so this side's size is bounded by the partition count.
     numbered = indexed.join(F.broadcast(offsets), "_part")
     return (numbered.withColumn(name, (F.col("_offset") + F.col("_local") + 1).cast("int"))
-                    .drop("_gid", "_part", "_local", "_offset"))
+                    .drop("_gid", "_part", "_local", "_offset", "_spread"))
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -134,4 +137,4 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     for k in keys:
         term = left[k].eqNullSafe(renamed[f"_r_{k}"])
         cond = term if cond is None else cond & term
-    return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
+    return left.join(renamed, cond, "inner" if how == "inner" else how).drop(*[f"_r_{k}" for k in keys])
