@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.columns import array_first, money, normal_description, text_day
-from strata.operators.relate import dedup_by_key, latest_by_key, self_semi_join, union_fill_missing
+from strata.operators.relate import latest_by_key, self_semi_join, union_fill_missing
 from strata.operators.shape import non_empty_filter, require_not_null, typed_projection
 from strata.session import run_stamp
 from strata.sources.lake import Sources
