@@ -194,3 +194,19 @@ def test_bad_casts_pass_in_any_ansi_mode(spark, ansi):
         assert sorted((r.space_id is None, r.space_id) for r in got) == [(False, 3), (True, None)]
     finally:
         spark.conf.set("spark.sql.ansi.enabled", old)
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, odd):
+    old = spark.conf.get("spark.sql.session.timeZone")
+    results = {}
+    try:
+        for zone in ("UTC", "America/Sao_Paulo", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            results[zone] = (
+                sorted(map(tuple, tracker.silver_time_entries(spark, odd).collect()), key=repr),
+                sorted(map(tuple, tracker.weekly_timesheet(spark, odd).collect()), key=repr),
+                sorted(map(tuple, installments.overdue_installments(spark, odd).collect()), key=repr),
+            )
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert results["UTC"] == results["America/Sao_Paulo"] == results["Asia/Tokyo"]
