@@ -113,15 +113,21 @@ def build_bills(payables: DataFrame, receivables: DataFrame) -> DataFrame:
     return latest_by_key(both, ["tipo", "id"], ["data_alteracao"])
 
 
+def aging_bucket(due: str | F.Column, as_of: str = DEFAULT_AS_OF) -> F.Column:
+    """Days past due at `as_of` as a bucket: not_due, 1-30, 31-60, 61-90, 90+ or no_due_date."""
+    due = F.col(due) if isinstance(due, str) else due
+    days = F.datediff(F.lit(as_of).cast("date"), text_day(due))
+    return (F.when(due.isNull(), F.lit("no_due_date"))
+            .when(days <= 0, F.lit("not_due"))
+            .when(days <= 30, F.lit("1-30"))
+            .when(days <= 60, F.lit("31-60"))
+            .when(days <= 90, F.lit("61-90"))
+            .otherwise(F.lit("90+")))
+
+
 def build_open_items_aging(bills: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Open bills (nao_pago > 0) per kind and days-past-due bucket at `as_of`."""
-    days = F.datediff(F.lit(as_of).cast("date"), text_day("data_vencimento"))
-    bucket = (F.when(F.col("data_vencimento").isNull(), F.lit("no_due_date"))
-              .when(days <= 0, F.lit("not_due"))
-              .when(days <= 30, F.lit("1-30"))
-              .when(days <= 60, F.lit("31-60"))
-              .when(days <= 90, F.lit("61-90"))
-              .otherwise(F.lit("90+")))
+    bucket = aging_bucket("data_vencimento", as_of)
     return (bills.where(F.col("nao_pago") > 0).withColumn("bucket", bucket)
             .groupBy("tipo", "bucket")
             .agg(F.count(F.lit(1)).alias("bills"), F.sum("nao_pago").alias("amount")))
@@ -463,3 +469,30 @@ SELECT substr(data_vencimento, 1, 7) AS month, tipo, categoria_principal_id, cat
        sum(CAST(nao_pago AS DOUBLE)) AS nao_pago
 FROM l GROUP BY 1, 2, 3, 4
 """
+
+
+def build_customer_open_receivables(bills: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Open receivables per customer and aging bucket: bills, open amount and the oldest due
+    date, the worklist for collections. Bills without a customer form a NULL customer."""
+    open_r = bills.where((F.col("tipo") == RECEIVABLE) & (F.col("nao_pago") > 0))
+    return (open_r.groupBy(F.col("party_id").alias("cliente_id"), aging_bucket("data_vencimento", as_of).alias("bucket"))
+            .agg(F.count(F.lit(1)).alias("bills"), F.sum("nao_pago").alias("open_amount"),
+                 F.min("data_vencimento").alias("oldest_due")))
+
+
+def customer_open_receivables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Open receivables per customer and days-past-due bucket at the reference date."""
+    return build_customer_open_receivables(_bills(spark, source_dir))
+
+
+CUSTOMER_OPEN_RECEIVABLES_SQL = f"""
+WITH {BILLS_SQL},
+a AS (SELECT party_id AS cliente_id, nao_pago, data_vencimento,
+             DATE '2025-12-31' - TRY_CAST(substr(data_vencimento, 1, 10) AS DATE) AS days
+      FROM bills WHERE tipo = 'R' AND nao_pago > 0)
+SELECT cliente_id, CASE WHEN data_vencimento IS NULL THEN 'no_due_date' WHEN days <= 0 THEN 'not_due'
+                        WHEN days <= 30 THEN '1-30' WHEN days <= 60 THEN '31-60' WHEN days <= 90 THEN '61-90'
+                        ELSE '90+' END AS bucket,
+       count(*) AS bills, sum(nao_pago) AS open_amount, min(data_vencimento) AS oldest_due
+FROM a GROUP BY 1, 2
+"""

@@ -292,6 +292,16 @@ def build_installments_unknown_accounts(installments: DataFrame, bank_accounts:
                  F.sum("nao_pago").alias("nao_pago")))
 
 
+def build_installment_status_monthly(installments: DataFrame) -> DataFrame:
+    """Installments per due month, type and status (newest versions): count, paid and open
+    amounts, the status mix a collections dashboard tracks month by month."""
+    return (installments.groupBy(F.substring("data_vencimento", 1, 7).alias("month"),
+                                 F.col("evento.tipo").alias("tipo_evento"), F.col("status"))
+            .agg(F.count(F.lit(1)).alias("installments"),
+                 F.coalesce(F.sum("valor_pago"), F.lit(0.0)).alias("valor_pago"),
+                 F.coalesce(F.sum("nao_pago"), F.lit(0.0)).alias("nao_pago")))
+
+
 # --- queries over a folder of source tables ---------------------------------------------------
 
 def silver_installments(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -380,6 +390,11 @@ def installments_unknown_accounts(spark: SparkSession, source_dir: str) -> DataF
                                                Sources(spark, source_dir).bank_accounts)
 
 
+def installment_status_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Installments, paid and open amounts per due month, type and status."""
+    return build_installment_status_monthly(_latest(spark, source_dir))
+
+
 # --- reference SQL (DuckDB, over the source tables as views; `{loaded_at}` is the run's stamp) ---
 
 def _asc(cols: str) -> str:
@@ -584,3 +599,10 @@ FROM li WHERE conta_financeira.id IS NULL
    OR conta_financeira.id NOT IN (SELECT id FROM bank_accounts WHERE id IS NOT NULL)
 GROUP BY 1
 """
+
+INSTALLMENT_STATUS_MONTHLY_SQL = f"""
+WITH {LATEST_INSTALLMENTS_SQL}
+SELECT substr(data_vencimento, 1, 7) AS month, evento.tipo AS tipo_evento, status, count(*) AS installments,
+       coalesce(sum(valor_pago), 0) AS valor_pago, coalesce(sum(nao_pago), 0) AS nao_pago
+FROM li GROUP BY 1, 2, 3
+"""

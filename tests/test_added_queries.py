@@ -1,6 +1,6 @@
 import pytest
 
-from strata.plans import bills
+from strata.plans import bills, installments
 from strata.session import run_stamp
 from strata.streaming import jobs
 from tests.helpers import assert_same, duck
@@ -9,6 +9,9 @@ CASES = [
     ("ledger_monthly_by_category", bills.ledger_monthly_by_category, bills.LEDGER_MONTHLY_BY_CATEGORY_SQL),
     ("daily_account_balances", jobs.daily_account_balances, jobs.DAILY_ACCOUNT_BALANCES_SQL),
     ("open_amounts_by_account", jobs.open_amounts_by_account, jobs.OPEN_AMOUNTS_BY_ACCOUNT_SQL),
+    ("customer_open_receivables", bills.customer_open_receivables, bills.CUSTOMER_OPEN_RECEIVABLES_SQL),
+    ("installment_status_monthly", installments.installment_status_monthly,
+     installments.INSTALLMENT_STATUS_MONTHLY_SQL),
 ]
 
 
