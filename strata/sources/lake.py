@@ -63,6 +63,10 @@ class VersionedTable:
     `commit(df)` writes the rows to `root/v=<n>` and then appends (n, path, mark) to
     `root/_log`; readers follow the newest logged version, so a write that stops part way
     is never seen. A new version never overwrites the folder it was computed from.
+
+    One job writes a given table; the instance remembers the newest log entry after its
+    first read and after each of its commits, so a streaming sink does not re-read the log
+    on every micro-batch.
     """
 
     LOG_SCHEMA = "version bigint, path string, mark string"
@@ -70,6 +74,8 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._newest = None
+        self._known = False
 
     def log(self) -> DataFrame:
         try:
@@ -80,9 +86,11 @@ class VersionedTable:
             raise
 
     def _latest(self):
-        # The log has one row per version: small by construction.
-        rows = self.log().orderBy("version", ascending=False).limit(1).collect()
-        return rows[0] if rows else None
+        if not self._known:
+            # The log has one row per version: small by construction.
+            rows = self.log().orderBy("version", ascending=False).limit(1).collect()
+            self._newest, self._known = (rows[0] if rows else None), True
+        return self._newest
 
     def current(self) -> DataFrame | None:
         latest = self._latest()
@@ -98,6 +106,7 @@ class VersionedTable:
         version = (latest.version + 1) if latest else 1
         path = f"{self.root}/v={version}"
         df.write.mode("overwrite").parquet(path)
-        self.spark.createDataFrame([(version, path, mark)], self.LOG_SCHEMA).coalesce(1) \
-            .write.mode("append").parquet(f"{self.root}/_log")
+        entry = self.spark.createDataFrame([(version, path, mark)], self.LOG_SCHEMA)
+        entry.coalesce(1).write.mode("append").parquet(f"{self.root}/_log")
+        self._newest, self._known = entry.first(), True
         return self.spark.read.parquet(path)
