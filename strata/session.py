@@ -23,6 +23,10 @@ SCALE_DEFAULTS = {
     "spark.sql.files.maxPartitionBytes": "128m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Streaming state in RocksDB: per-record state stays off the JVM heap and commits are
+    # incremental. A checkpoint keeps the provider it was started with.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 
