@@ -104,3 +104,33 @@ def update_people_history(spark: SparkSession, source_dir: str, history_root: st
     """Add a people batch to the history kept under `history_root`; returns the new version."""
     table = VersionedTable(spark, history_root)
     return table.commit(merge_people_history(table.current(), Sources(spark, source_dir).people))
+
+
+# --- reference SQL (DuckDB, over the source tables as views): what the merges converge to ------
+
+INSTALLMENTS_UPSERT_SQL = """
+SELECT parcela_id, versao, parcela_status, valor_pago, nao_pago, data_vencimento, id_conta_financeira, tipo_evento,
+       parent_evento_id FROM (
+  SELECT id AS parcela_id, versao, status AS parcela_status, CAST(valor_pago AS FLOAT) AS valor_pago,
+         CAST(nao_pago AS FLOAT) AS nao_pago, data_vencimento, conta_financeira.id AS id_conta_financeira,
+         evento.tipo AS tipo_evento, evento.id AS parent_evento_id,
+         row_number() OVER (PARTITION BY id ORDER BY versao DESC NULLS LAST, status ASC NULLS LAST,
+           CAST(valor_pago AS FLOAT) ASC NULLS LAST, CAST(nao_pago AS FLOAT) ASC NULLS LAST,
+           data_vencimento ASC NULLS LAST, conta_financeira.id ASC NULLS LAST, evento.tipo ASC NULLS LAST,
+           evento.id ASC NULLS LAST) AS rn
+  FROM installments WHERE id IS NOT NULL) WHERE rn = 1
+"""
+
+BILLS_INCREMENTAL_MERGE_SQL = """
+WITH b AS (
+  SELECT 'D' AS tipo, id, status, CAST(total AS FLOAT) AS total, CAST(pago AS FLOAT) AS pago,
+         CAST(nao_pago AS FLOAT) AS nao_pago, data_alteracao
+  FROM payables WHERE id IS NOT NULL AND data_criacao IS NOT NULL AND len(categorias) > 0
+  UNION ALL
+  SELECT 'R', id, status, CAST(total AS FLOAT), CAST(pago AS FLOAT), CAST(nao_pago AS FLOAT), data_alteracao
+  FROM receivables WHERE id IS NOT NULL AND data_criacao IS NOT NULL AND len(categorias) > 0)
+SELECT tipo, id, status, total, pago, nao_pago, data_alteracao FROM (
+  SELECT *, row_number() OVER (PARTITION BY tipo, id ORDER BY data_alteracao DESC NULLS LAST, status ASC NULLS LAST,
+    total ASC NULLS LAST, pago ASC NULLS LAST, nao_pago ASC NULLS LAST, data_alteracao ASC NULLS LAST) AS rn
+  FROM b) WHERE rn = 1
+"""

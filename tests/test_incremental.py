@@ -41,3 +41,12 @@ def test_history_closes_previous_version(spark, odd):
     assert closed.count() >= 0
     per_id = second.groupBy("id").agg(F.sum(F.col("is_current").cast("int")).alias("c"))
     assert per_id.where(F.col("c") != 1).isEmpty()
+
+
+def test_single_batch_merges_match_reference_sql(spark, odd):
+    from tests.helpers import assert_same, duck
+    con = duck(odd)
+    assert_same(incremental.merge_installments(None, read_source(spark, odd, "installments")), con,
+                incremental.INSTALLMENTS_UPSERT_SQL)
+    bills = incremental.bill_rows(read_source(spark, odd, "payables"), read_source(spark, odd, "receivables"))
+    assert_same(incremental.merge_bills(None, bills), con, incremental.BILLS_INCREMENTAL_MERGE_SQL)
