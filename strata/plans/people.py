@@ -288,3 +288,53 @@ reach(src, dst) AS (SELECT id, id FROM persons UNION SELECT r.src, e.dst FROM re
 c AS (SELECT src AS id, min(dst) AS cluster_id FROM reach GROUP BY src)
 SELECT id, cluster_id, count(*) OVER (PARTITION BY cluster_id) AS cluster_size FROM c
 """
+
+
+DUNNING_GRACE_DAYS = 15
+
+
+def build_receivables_dunning_list(bills: DataFrame, people: DataFrame, as_of: str = "2025-12-31",
+                                   grace_days: int = DUNNING_GRACE_DAYS) -> DataFrame:
+    """Customers with receivables open more than `grace_days` past due at `as_of`, with their
+    normalised contact data, for collection letters.
+
+    Bills are summed per customer before the join, so a customer with many bills is one row
+    on the join's left side; the contacts side is one row per person."""
+    days = F.datediff(F.lit(as_of).cast("date"), F.try_to_date(F.substring("data_vencimento", 1, 10), "yyyy-MM-dd"))
+    overdue = bills.where((F.col("tipo") == "R") & (F.col("nao_pago") > 0) & F.col("party_id").isNotNull()
+                          & (days > grace_days))
+    per_customer = (overdue.withColumn("_days", days).groupBy(F.col("party_id").alias("id"))
+                    .agg(F.count(F.lit(1)).alias("bills"), F.sum("nao_pago").alias("open_amount"),
+                         F.min("data_vencimento").alias("oldest_due"), F.max("_days").alias("max_days_overdue")))
+    contacts = build_people_contacts_normalized(build_persons(people)).join(
+        build_persons(people).select("id", "nome"), "id")
+    return (per_customer.join(contacts, "id", "left")
+            .select(F.col("id").alias("cliente_id"), "nome", "email", "telefone", "city", "uf", "bills",
+                    "open_amount", "oldest_due", F.col("max_days_overdue").cast("int").alias("max_days_overdue")))
+
+
+def receivables_dunning_list(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers with receivables more than 15 days past due, with contact data for letters."""
+    from strata.plans.bills import build_bills
+    src = Sources(spark, source_dir)
+    return build_receivables_dunning_list(build_bills(src.payables, src.receivables), src.people)
+
+
+def _receivables_dunning_list_sql() -> str:
+    from strata.plans.bills import BILLS_SQL
+    return f"""
+WITH {BILLS_SQL}, {PERSONS_SQL},
+o AS (SELECT party_id AS id, nao_pago, data_vencimento,
+             DATE '2025-12-31' - TRY_CAST(substr(data_vencimento, 1, 10) AS DATE) AS days
+      FROM bills WHERE tipo = 'R' AND nao_pago > 0 AND party_id IS NOT NULL),
+c AS (SELECT id, count(*) AS bills, sum(nao_pago) AS open_amount, min(data_vencimento) AS oldest_due,
+             CAST(max(days) AS INTEGER) AS max_days_overdue FROM o WHERE days > 15 GROUP BY id)
+SELECT c.id AS cliente_id, p.nome, nullif(lower(trim(p.email)), '') AS email,
+       {_digits("p.telefone")} AS telefone,
+       trim(regexp_replace(upper(strip_accents(p.endereco.cidade)), '\\s+', ' ', 'g')) AS city,
+       upper(trim(p.endereco.estado)) AS uf, c.bills, c.open_amount, c.oldest_due, c.max_days_overdue
+FROM c LEFT JOIN persons p ON c.id = p.id
+"""
+
+
+RECEIVABLES_DUNNING_LIST_SQL = _receivables_dunning_list_sql()

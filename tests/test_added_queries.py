@@ -20,3 +20,10 @@ CASES = [
 def test_matches_reference_sql(spark, request, folder, name, query, sql):
     source = request.getfixturevalue(folder)
     assert_same(query(spark, source), duck(source), sql.replace("{loaded_at}", run_stamp(spark)))
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_dunning_list_matches_reference_sql(spark, request, folder):
+    from strata.plans import people
+    source = request.getfixturevalue(folder)
+    assert_same(people.receivables_dunning_list(spark, source), duck(source), people.RECEIVABLES_DUNNING_LIST_SQL)
