@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.functions.columns import array_first, clean_email, digits_only, flag_label, normal_city, value_if
+from strata.functions.columns import (array_first, clean_email, digits_only, flag_label, normal_city, text_day,
+                                      value_if)
 from strata.operators.graph import connected_components
 from strata.operators.order_stats import next_in_order
 from strata.operators.relate import dedup_by_key, global_sequence, latest_by_key
@@ -300,14 +301,14 @@ def build_receivables_dunning_list(bills: DataFrame, people: DataFrame, as_of: s
 
     Bills are summed per customer before the join, so a customer with many bills is one row
     on the join's left side; the contacts side is one row per person."""
-    days = F.datediff(F.lit(as_of).cast("date"), F.try_to_date(F.substring("data_vencimento", 1, 10), "yyyy-MM-dd"))
+    days = F.datediff(F.lit(as_of).cast("date"), text_day("data_vencimento"))
     overdue = bills.where((F.col("tipo") == "R") & (F.col("nao_pago") > 0) & F.col("party_id").isNotNull()
                           & (days > grace_days))
     per_customer = (overdue.withColumn("_days", days).groupBy(F.col("party_id").alias("id"))
                     .agg(F.count(F.lit(1)).alias("bills"), F.sum("nao_pago").alias("open_amount"),
                          F.min("data_vencimento").alias("oldest_due"), F.max("_days").alias("max_days_overdue")))
-    contacts = build_people_contacts_normalized(build_persons(people)).join(
-        build_persons(people).select("id", "nome"), "id")
+    persons = build_persons(people)
+    contacts = build_people_contacts_normalized(persons).join(persons.select("id", "nome"), "id")
     return (per_customer.join(contacts, "id", "left")
             .select(F.col("id").alias("cliente_id"), "nome", "email", "telefone", "city", "uf", "bills",
                     "open_amount", "oldest_due", F.col("max_days_overdue").cast("int").alias("max_days_overdue")))
