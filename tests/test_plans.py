@@ -20,13 +20,16 @@ READ_ONLY = [getattr(m, n) for m, names in [
     (installments, ["silver_installments", "silver_payments", "account_totals", "silver_account_balances",
                     "cash_flow_monthly", "payment_charges_monthly", "duplicate_nsu_payments",
                     "payment_delay_quantiles", "audit_sample_payments", "overdue_installments",
-                    "allocation_lines", "cost_center_monthly", "paid_amount_mismatches"]),
+                    "allocation_lines", "cost_center_monthly", "paid_amount_mismatches",
+                    "installment_status_monthly"]),
     (tracker, ["silver_time_entries", "time_entries_enriched", "hours_by_space_month", "weekly_timesheet",
                "top_tasks_per_user", "time_entry_overlaps", "time_entry_sessions", "time_entry_outliers"]),
     (bills, ["silver_ledger", "open_items_aging", "revenue_rollup", "top_suppliers_by_spend",
-             "frequent_bill_descriptions", "distinct_counterparties_approx"]),
+             "frequent_bill_descriptions", "distinct_counterparties_approx", "ledger_monthly_by_category",
+             "customer_open_receivables"]),
     (statement, ["silver_statement_categories", "income_statement_rollup", "statement_category_coverage"]),
-    (people, ["silver_customers", "people_contacts_normalized", "people_snapshot_diff", "people_history"]),
+    (people, ["silver_customers", "people_contacts_normalized", "people_snapshot_diff", "people_history",
+              "receivables_dunning_list"]),
     (sales, ["silver_sales", "customer_rfm", "customer_cohorts", "sale_status_summary"]),
     (quality, ["table_profile", "repeated_key_report"]),
 ] for n in names]
