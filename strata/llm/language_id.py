@@ -27,6 +27,8 @@ SAMPLE_PER_LANGUAGE = 900
 UNSEEN = 2.0 ** -16
 #: Cross-entropies of longer texts do not get steadier than those of this many characters.
 STEADY_CHARS = 200
+#: Fewer calibration documents than this set no limit, and only texts without a letter are rejected.
+LEAST_CALIBRATION = 30
 #: How far beyond the farthest calibration document a text may lie.
 MARGIN = 1.25
 WORD = re.compile(r"[^\W\d_]+")
@@ -166,7 +168,7 @@ class LanguageModel:
                 self.expected[k] = np.median(entropy)
                 spread = (entropy - self.expected[k]) * np.sqrt(np.minimum(chars[own], STEADY_CHARS))
                 widest = max(widest, spread.max())
-        self.limit = MARGIN * widest
+        self.limit = MARGIN * widest if len(texts) >= LEAST_CALIBRATION else np.inf
 
     def predict(self, texts: list[str | None]) -> pd.DataFrame:
         """Language, confidence from 0 to 1, and whether the text is in none of the languages."""
@@ -193,11 +195,15 @@ def fit(documents: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Langua
     the smallest hash of their id, so it is the same on every run.
     """
     labelled = documents.where("lang is not null and text is not null and doc_id is not null")
-    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = labelled.select("doc_id", "lang", F.row_number().over(by_hash).alias("place")).where(
-        F.col("place") <= per_language)
+    # Hashes are even, so a share of about four times the sample always holds it, and a language
+    # with most of the documents sends no more rows to be ranked than any other.
+    share = labelled.groupBy("lang").agg((4.0 * per_language / F.count("*")).alias("share"))
+    hashed = labelled.select("doc_id", "lang", F.xxhash64("doc_id").alias("hash")).join(F.broadcast(share), "lang")
+    by_hash = Window.partitionBy("lang").orderBy("hash", "doc_id")
+    chosen = (hashed.where(F.col("hash") / 2.0 ** 64 + 0.5 <= F.col("share"))
+              .select("doc_id", F.row_number().over(by_hash).alias("place")).where(F.col("place") <= per_language))
     # One id of eight bytes per sampled document: bounded by the number of languages.
-    sample = labelled.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").toPandas()
+    sample = labelled.select("doc_id", "text", "lang").join(F.broadcast(chosen), "doc_id").toPandas()
     if sample.empty:
         raise ValueError("no labelled documents to learn from")
     sample = sample.sort_values(["lang", "place"], ignore_index=True)
