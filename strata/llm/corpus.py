@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import islice
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,3 +28,11 @@ def written(df: DataFrame, name: str) -> DataFrame:
 def is_held_out(doc_id: Column) -> Column:
     """The third of all documents that no model learns from, chosen by checksum of the id."""
     return F.coalesce(F.crc32(doc_id.cast("string")) % 3 == 1, F.lit(False))
+
+
+def first_half(known: dict) -> dict:
+    """What a worker keeps of the words it remembers when they become too many.
+
+    Common words turn up early, so the half that was met first spares most of the work.
+    """
+    return dict(islice(known.items(), len(known) // 2))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from strata.llm.corpus import read_table, written
+from strata.llm.corpus import first_half, read_table, written
 from strata.session import new_run_dir
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -103,12 +103,11 @@ class WordEncoder:
             words = (text or "").replace("\n", " ").split(" ")
             new = list(set(words).difference(self.known))
             if new:
-                if len(self.known) > CACHED_WORDS:
-                    self.known = {}
-                    new = list(set(words))
                 found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
                 self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, found))
             yield np.frombuffer(b"".join(map(self.known.__getitem__, words)) + end, "<u4")
+            if len(self.known) > CACHED_WORDS:
+                self.known = first_half(self.known)
 
 
 def write_ids(docs: DataFrame, path: str, definition: str) -> None:
