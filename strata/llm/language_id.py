@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.llm.corpus import is_held_out, read_table
+from strata.llm.corpus import first_half, is_held_out, read_table
 
 UNDETERMINED = "und"
 ORDER = 5
@@ -150,7 +150,8 @@ class LanguageModel:
                 rows = np.fromiter(map(self._rows.__getitem__, words), np.int64, len(words))
                 out[i] = self._table[rows].sum(axis=0)
         if len(self._rows) > CACHED_WORDS:
-            self._forget()
+            self._rows = first_half(self._rows)
+            self._table = self._table[:len(self._rows)].copy()
         return out
 
     def calibrate(self, texts: list[str], languages: list[str]) -> None:

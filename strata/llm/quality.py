@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.corpus import is_held_out, read_table
+from strata.llm.corpus import first_half, is_held_out, read_table
 
 #: Labelled documents used for training, those with the smallest hash of their id.
 SAMPLE = 20_000
@@ -40,7 +40,7 @@ class Features:
     def slots(self, text: str | None) -> np.ndarray:
         tokens = TOKEN.findall(text.lower()) if text else []
         if len(self.known) > CACHED_WORDS:
-            self.known = {}
+            self.known = first_half(self.known)
         new = set(tokens).difference(self.known)
         self.known.update((t, zlib.crc32(t.encode("utf-8", "replace"))) for t in new)
         single = np.fromiter(map(self.known.__getitem__, tokens), np.uint64, len(tokens))

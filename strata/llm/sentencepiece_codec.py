@@ -14,9 +14,10 @@ from __future__ import annotations
 
 import os
 import re
-from collections import ChainMap, Counter
+from collections import Counter
 from collections.abc import Iterator
 from functools import cached_property
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -32,7 +33,7 @@ SPACE = "▁"
 #: A unit's boundaries are the bits of one long.
 MAX_UNIT = 60
 #: Units that every task gets: this many of the commonest, none longer than MAX_UNIT.
-COMMON_UNITS = 2 ** 18
+COMMON_UNITS = 2 ** 17
 
 
 class PieceModel:
@@ -70,6 +71,11 @@ class PieceModel:
             found = [u for unit in found for u in (self._cut(unit) if len(unit) > MAX_UNIT else [unit])]
         return found
 
+    def by_library(self, unit: str) -> bytes:
+        """Ids of a unit too long for the lattice, packed."""
+        # Behind a line feed the library adds no space of its own to the unit.
+        return np.asarray(self.library.encode("\n" + unit)[2:], "<i4").tobytes()
+
     def _cut(self, unit: str) -> list[str]:
         ends = [i for i in range(1, len(unit)) if unit[i - 1:i + 1] not in self.adjacent]
         return [unit[a:b] for a, b in zip([0, *ends], [*ends, len(unit)])]
@@ -111,8 +117,7 @@ def encoded_units(units: DataFrame, model: PieceModel) -> DataFrame:
     pieces = F.broadcast(spark.createDataFrame([(p, i, order[s]) for p, i, s in model.pieces], "piece string, id int, rank int"))
     longest = max(len(p) for p, _, _ in model.pieces)
     length = F.length("unit")
-    substrings = (units.where(length <= MAX_UNIT)
-                  .select("unit", "n", F.explode(F.sequence(F.lit(0), length - 1)).alias("start"))
+    substrings = (units.select("unit", "n", F.explode(F.sequence(F.lit(0), length - 1)).alias("start"))
                   .select("unit", "n", "start", F.explode(F.sequence(
                       F.col("start") + 1, F.least(length, F.col("start") + longest))).alias("end"))
                   .withColumn("piece", F.substring("unit", F.col("start") + 1, F.col("end") - F.col("start"))))
@@ -132,16 +137,8 @@ def encoded_units(units: DataFrame, model: PieceModel) -> DataFrame:
             F.conv(F.substring(code, i, F.lit(2)), 16, 10).cast("int") + first_byte))
         return F.when(step["id"] >= 0, F.array(step["id"])).otherwise(in_bytes)
 
-    short = (lattice.withColumn("bounds", _merged(F.col("edges"), length))
-             .select("unit", "n", F.flatten(F.transform(path, ids)).alias("ids")))
-
-    @F.pandas_udf("array<int>")
-    def by_library(batch: pd.Series) -> pd.Series:
-        # The marked prefix keeps the library from adding its own; its id is taken off again.
-        return pd.Series([model.library.encode("\n" + unit)[2:] for unit in batch], dtype=object)
-
-    # What no safe place cuts, such as one letter repeated a hundred times.
-    return short.unionAll(units.where(length > MAX_UNIT).select("unit", "n", by_library("unit").alias("ids")))
+    return (lattice.withColumn("bounds", _merged(F.col("edges"), length))
+            .select("unit", "n", F.flatten(F.transform(path, ids)).alias("ids")))
 
 
 def _count_units(model: Broadcast):
@@ -150,6 +147,7 @@ def _count_units(model: Broadcast):
             found = Counter()
             for text in batch["text"]:
                 found.update(model.value.units(text))
+            found = {unit: n for unit, n in found.items() if len(unit) <= MAX_UNIT}
             yield pd.DataFrame({"unit": pd.Series(list(found), dtype=object), "n": list(found.values())})
     return count
 
@@ -157,9 +155,10 @@ def _count_units(model: Broadcast):
 def _rare_units(model: Broadcast, common: Broadcast):
     def rare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for key, text in zip(batch["key"], batch["text"]):
-                found = set(model.value.units(text)).difference(common.value)
-                yield pd.DataFrame({"key": key, "unit": pd.Series(list(found), dtype=object)})
+            found = [[u for u in set(model.value.units(text)).difference(common.value) if len(u) <= MAX_UNIT]
+                     for text in batch["text"]]
+            yield pd.DataFrame({"key": np.repeat(batch["key"].to_numpy(), [len(x) for x in found]),
+                                "unit": pd.Series(list(chain.from_iterable(found)), dtype=object)})
     return rare
 
 
@@ -168,9 +167,11 @@ def _assemble(model: Broadcast, common: Broadcast):
     def assemble(texts: pd.Series, rare: pd.Series) -> pd.Series:
         out = []
         for text, own in zip(texts, rare):
-            ids = common.value if own is None or not len(own) else ChainMap(
-                {x["unit"]: np.asarray(x["ids"], "<i4").tobytes() for x in own}, common.value)
-            out.append(np.frombuffer(b"".join(map(ids.__getitem__, model.value.units(text))), "<i4"))
+            units = model.value.units(text)
+            ids = {x["unit"]: np.asarray(x["ids"], "<i4").tobytes() for x in own} if own is not None else {}
+            # What no safe place cuts, such as one letter repeated a hundred times.
+            ids |= {u: model.value.by_library(u) for u in set(units).difference(common.value, ids)}
+            out.append(np.frombuffer(b"".join([common.value.get(u) or ids[u] for u in units]), "<i4"))
         return pd.Series(out, dtype=object)
     return assemble
 
@@ -186,7 +187,12 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
     counted = (docs.select("text").mapInPandas(_count_units(model_everywhere), "unit string, n long")
                .groupBy("unit").agg(F.sum("n").alias("n")))
     table = written(encoded_units(counted, model), "encoded-units")
-    best = table.where(F.length("unit") <= MAX_UNIT).orderBy(F.desc("n"), "unit").limit(COMMON_UNITS).toPandas()
+    # Counts fall into a few hundred steps; the cut is the lowest one that leaves few enough units.
+    step = F.floor(F.log2("n") * 8)
+    sizes = table.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect()
+    total = np.cumsum([r["count"] for r in sizes])
+    lowest = min((r["step"] for r, units in zip(sizes, total) if units <= COMMON_UNITS), default=np.inf)
+    best = table.where(step >= float(lowest)).select("unit", "ids").toPandas()
     common = context.broadcast({u: np.asarray(ids, "<i4").tobytes() for u, ids in zip(best["unit"], best["ids"])})
 
     key = F.xxhash64("text")  # texts that share a key share the list of their rare units
