@@ -33,7 +33,7 @@ LEAST_CALIBRATION = 30
 MARGIN = 1.25
 WORD = re.compile(r"[^\W\d_]+")
 #: Words whose scores a worker remembers between batches, and texts handled at a time.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 300_000
 TEXTS_AT_ONCE = 500
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)

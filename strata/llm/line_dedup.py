@@ -102,7 +102,7 @@ def line_dedup_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Documents without the lines that others repeat; one that loses every line goes."""
-    left = deduplicated(docs).where((F.size("kept") > 0))
+    """Documents without the lines that others repeat; one that loses every line has an empty text."""
+    left = deduplicated(docs)
     text = F.when(F.size("kept") == F.size("lines"), F.col("row.text")).otherwise(F.array_join("kept", "\n"))
     return left.select(F.col("row").withField("text", text).alias("row")).select("row.*")

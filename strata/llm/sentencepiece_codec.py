@@ -34,6 +34,8 @@ SPACE = "▁"
 MAX_UNIT = 60
 #: Units that every task gets: this many of the commonest, none longer than MAX_UNIT.
 COMMON_UNITS = 2 ** 17
+#: Texts whose units a worker holds at a time.
+TEXTS_AT_ONCE = 1000
 
 
 class PieceModel:
@@ -143,9 +145,9 @@ def encoded_units(units: DataFrame, model: PieceModel) -> DataFrame:
 
 def _count_units(model: Broadcast):
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for texts in (batch["text"][i:i + TEXTS_AT_ONCE] for batch in batches for i in range(0, len(batch), TEXTS_AT_ONCE)):
             found = Counter()
-            for text in batch["text"]:
+            for text in texts:
                 found.update(model.value.units(text))
             found = {unit: n for unit, n in found.items() if len(unit) <= MAX_UNIT}
             yield pd.DataFrame({"unit": pd.Series(list(found), dtype=object), "n": list(found.values())})
