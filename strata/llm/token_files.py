@@ -9,8 +9,10 @@ are the rows of a Parquet table, so writes are all or nothing and any store will
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -85,6 +87,12 @@ def unpack(data: bytes, start: int = 0, end: int | None = None) -> np.ndarray:
     return ids.reshape(-1)[start - first * BLOCK:end - first * BLOCK]
 
 
+#: Texts of these letters only can be lower-cased first, as the tokenizer does it letter by letter.
+OTHER_LETTERS = re.compile(r"[^\x00-\u024f]")
+#: A full stop or comma between a letter and a blank is a word of its own to the tokenizer.
+STOP = re.compile(r"(?<=[a-z\xdf-\xf6\xf8-\xff])([.,])(?=[ \n]|$)")
+
+
 class WordEncoder:
     """Ids of whole texts from a tokenizer that never joins two words.
 
@@ -100,7 +108,10 @@ class WordEncoder:
         """The ids of each text, END last."""
         end = np.array([END], "<u4").tobytes()
         for text in texts:
-            words = (text or "").replace("\n", " ").split(" ")
+            text = text or ""
+            if not OTHER_LETTERS.search(text):
+                text = text.lower()
+            words = STOP.sub(r" \1", text).replace("\n", " ").split(" ")
             new = list(set(words).difference(self.known))
             if new:
                 found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
@@ -110,6 +121,12 @@ class WordEncoder:
                 self.known = first_half(self.known)
 
 
+@lru_cache(maxsize=1)
+def _encoder(definition: str) -> WordEncoder:
+    """One encoder per worker process, so that tasks profit from the words of those before."""
+    return WordEncoder(definition)
+
+
 def write_ids(docs: DataFrame, path: str, definition: str) -> None:
     """Write the ids of `docs` (doc_id, text) in ascending order of doc_id, one document a row.
 
@@ -118,7 +135,7 @@ def write_ids(docs: DataFrame, path: str, definition: str) -> None:
     """
     @F.pandas_udf("binary")
     def packed(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = WordEncoder(definition)
+        encoder = _encoder(definition)
         for texts in batches:
             yield pd.Series([pack(ids) for ids in encoder.encode(texts)], dtype=object)
 
