@@ -10,14 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.session import new_run_dir
-
-
-def _materialise(df: DataFrame) -> DataFrame:
-    """Write a round's table to the session's shared checkpoint folder and read it back."""
-    path = new_run_dir(df.sparkSession, "round")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+from strata.session import materialised
 
 
 def _digest(df: DataFrame) -> tuple:
@@ -33,7 +26,7 @@ def linked_components(links: DataFrame) -> DataFrame:
     node. Returns (node, component) for all nodes with a link to another node, the smallest
     one included.
     """
-    stars = _materialise(links.where(F.col("a") != F.col("b")).select(
+    stars = materialised(links.where(F.col("a") != F.col("b")).select(
         F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo")).distinct())
     before, now = None, _digest(stars)
     while now != before:
@@ -45,7 +38,7 @@ def linked_components(links: DataFrame) -> DataFrame:
         lowest = large.groupBy("hi").agg(F.min("lo").alias("low"))
         small = large.join(lowest, "hi").select(
             F.when(F.col("lo") == F.col("low"), F.col("hi")).otherwise(F.col("lo")).alias("hi"), F.col("low").alias("lo"))
-        stars = _materialise(small.distinct())
+        stars = materialised(small.distinct())
         before, now = now, _digest(stars)
     return stars.select(F.col("hi").alias("node"), F.col("lo").alias("component")).unionAll(
         stars.select(F.col("lo").alias("node"), F.col("lo").alias("component")).distinct())
@@ -78,14 +71,14 @@ def descend_from_roots(nodes: DataFrame) -> DataFrame:
     depth, path, cycle); path runs from the root down, joined by ' > '.
     """
     known = nodes.select(F.col("id").alias("parent"), F.lit(True).alias("known"))
-    walked = _materialise(nodes.join(known, "parent", "left").select(
+    walked = materialised(nodes.join(known, "parent", "left").select(
         "id", F.when(F.col("known"), F.col("parent")).alias("next"), F.array("id").alias("path"),
         F.lit(False).alias("cycle")))
     while not walked.where("next is not null").isEmpty():
         above = walked.select(F.col("id").alias("next"), F.col("next").alias("then"), F.col("path").alias("upper"),
                               F.col("cycle").alias("upper_cycle"))
         longer = F.when(F.col("upper").isNull(), F.col("path")).otherwise(F.concat("upper", "path"))
-        walked = _materialise(
+        walked = materialised(
             walked.join(above, "next", "left").withColumn("path", longer)
             .withColumn("cycle", F.col("cycle") | F.coalesce("upper_cycle", F.lit(False))
                         | (F.size(F.array_distinct("path")) < F.size("path")))

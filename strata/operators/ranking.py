@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.session import materialised
+
 
 def value_rank(df: DataFrame, col: str, name: str, partitions: int | None = None) -> DataFrame:
     """Add `name` = 1 + the number of rows whose `col` is strictly smaller (NULLs get NULL)."""
@@ -19,7 +21,8 @@ def value_rank(df: DataFrame, col: str, name: str, partitions: int | None = None
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     counts = (df.where(F.col(col).isNotNull()).groupBy(F.col(col).alias("_value"))
               .agg(F.count(F.lit(1)).alias("_count")))
-    ranged = counts.repartitionByRange(n, "_value").withColumn("_part", F.spark_partition_id())
+    # Written once: range bounds are sampled, and a sum counted twice may differ in its last bit.
+    ranged = materialised(counts.repartitionByRange(n, "_value").withColumn("_part", F.spark_partition_id()))
     local_w = Window.partitionBy("_part").orderBy("_value").rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("_before", F.coalesce(F.sum("_count").over(local_w), F.lit(0)))
     per_part = ranged.groupBy("_part").agg(F.sum("_count").alias("_pc"))

@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
+from strata.session import materialised
+
 Order = Sequence[Column]
 
 
@@ -117,7 +119,8 @@ def global_sequence(df: DataFrame, order: Order, name: str,
             + [F.col("_spread").asc()])
     ranged = spread.repartitionByRange(n, *sort).sortWithinPartitions(*sort)
     gid = F.monotonically_increasing_id()
-    indexed = (ranged.withColumn("_gid", gid)
+    # Written once: range bounds are sampled, so a second evaluation could cut the rows elsewhere.
+    indexed = (materialised(ranged.withColumn("_gid", gid))
                      .withColumn("_part", F.shiftright(F.col("_gid"), 33))
                      .withColumn("_local", F.col("_gid").bitwiseAND(F.lit((1 << 33) - 1))))
     counts = indexed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
@@ -125,7 +128,7 @@ def global_sequence(df: DataFrame, order: Order, name: str,
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset"))
     # One row per partition, so this side's size is bounded by the partition count.
     numbered = indexed.join(F.broadcast(offsets), "_part")
-    return (numbered.withColumn(name, (F.col("_offset") + F.col("_local") + 1).cast("int"))
+    return (numbered.withColumn(name, (F.col("_offset") + F.col("_local") + 1).cast("long"))
                     .drop("_gid", "_part", "_local", "_offset", "_spread"))
 
 

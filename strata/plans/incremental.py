@@ -9,6 +9,8 @@ once. Targets are `VersionedTable`s, so a stopped merge leaves the previous vers
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,26 +69,31 @@ def merge_bills(current: DataFrame | None, changed: DataFrame) -> DataFrame:
 
 
 def merge_bills_since_last_run(spark: SparkSession, source_dir: str, target_root: str) -> DataFrame:
-    """Read only bills changed at or after the stored high-water mark (the filter reaches the
-    Parquet scan), merge them by (tipo, id), and store the new mark with the new version.
+    """Read only bills changed at or after their source's high-water mark (the filter reaches the
+    Parquet scan), merge them by (tipo, id), and store the new marks with the new version.
 
-    Rows exactly at the mark are read again: merging them twice changes nothing, and a row
-    that arrived late with that timestamp is not missed. A rerun with no new rows keeps
-    the current version.
+    Payables and receivables have a mark each, so a source that arrives later loses nothing.
+    Rows exactly at a mark are read again, because more may have arrived with that timestamp.
+    A run in which no bill changes writes nothing.
     """
     table = VersionedTable(spark, target_root)
-    mark = table.mark()
+    marks = json.loads(table.mark() or "{}")
     src = Sources(spark, source_dir)
-    payables, receivables = src.payables, src.receivables
-    if mark is not None:
-        payables = payables.where(F.col("data_alteracao") >= mark)
-        receivables = receivables.where(F.col("data_alteracao") >= mark)
-    changed = bill_rows(payables, receivables)
-    if changed.isEmpty():
-        return table.current() if table.current() is not None else changed
-    # The new mark is one aggregate row.
-    newest = changed.agg(F.max("data_alteracao").alias("m")).collect()[0].m
-    return table.commit(merge_bills(table.current(), changed), mark=newest)
+
+    def since(df: DataFrame, tipo: str) -> DataFrame:
+        return df.where(F.col("data_alteracao") >= marks[tipo]) if tipo in marks else df
+
+    changed = bill_rows(since(src.payables, PAYABLE), since(src.receivables, RECEIVABLE))
+    current = table.current()
+    if current is not None:
+        known = current.select(*BILL_TARGET)
+        touched = known.join(changed.select("tipo", "id").distinct(), ["tipo", "id"], "left_semi")
+        if merge_bills(touched, changed).subtract(known).isEmpty():
+            return current
+    # One row per source.
+    newest = changed.groupBy("tipo").agg(F.max("data_alteracao").alias("mark")).collect()
+    marks |= {r.tipo: r.mark for r in newest if r.mark is not None}
+    return table.commit(merge_bills(current, changed), mark=json.dumps(marks))
 
 
 def installments_upsert(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -53,6 +53,7 @@ def build_silver_customers(people: DataFrame, earliest_due: DataFrame, loaded_at
         ("data_criacao", "string", "data_inicio"), (F.lit(loaded_at), None, "_loaded_at"),
     ])
     numbered = global_sequence(typed, [F.col("data_inicio").asc_nulls_first()], "numero")
+    numbered = numbered.withColumn("numero", F.col("numero").cast("int"))
     one = dedup_by_key(numbered, ["id"], [F.col("numero").asc()], tie_break=False)
     return one.select("id", "cliente_id", "cliente_nome", "status", "proximo_vencimento", "data_inicio",
                       "numero", "_loaded_at")

@@ -10,7 +10,7 @@ import datetime as _dt
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that matter at scale: adaptive execution coalesces small shuffle partitions,
 # splits skewed join partitions and re-plans joins from runtime sizes, so a broadcast is
@@ -97,3 +97,10 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, prefix: str) -> str:
     """A fresh, uniquely named folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/{prefix}-{uuid.uuid4().hex[:12]}"
+
+
+def materialised(df: DataFrame) -> DataFrame:
+    """Write a table once to the shared folder and read it back, so that all uses see the same rows."""
+    path = new_run_dir(df.sparkSession, "step")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -38,7 +38,7 @@ def test_history_closes_previous_version(spark, odd):
     changed_other = first.join(second, ["id", "valid_from"]).where(
         ~first.nome.eqNullSafe(second.nome) | ~first.email.eqNullSafe(second.email))
     assert changed_other.isEmpty()
-    assert closed.count() >= 0
+    assert closed.count() > 0
     per_id = second.groupBy("id").agg(F.sum(F.col("is_current").cast("int")).alias("c"))
     assert per_id.where(F.col("c") != 1).isEmpty()
 
@@ -50,3 +50,19 @@ def test_single_batch_merges_match_reference_sql(spark, odd):
                 incremental.INSTALLMENTS_UPSERT_SQL)
     bills = incremental.bill_rows(read_source(spark, odd, "payables"), read_source(spark, odd, "receivables"))
     assert_same(incremental.merge_bills(None, bills), con, incremental.BILLS_INCREMENTAL_MERGE_SQL)
+
+
+def test_a_source_that_arrives_later_loses_no_bills(spark, odd, tmp_path):
+    full = tmp_path / "full"
+    for table in ("payables", "receivables"):
+        rows = read_source(spark, odd, table)
+        rows.write.parquet(f"{full}/{table}.parquet")
+        rows.where("data_alteracao < '2025-01-01'" if table == "payables" else "false").write.parquet(f"{tmp_path}/one/{table}.parquet")
+        rows.where("true" if table == "payables" else "false").write.parquet(f"{tmp_path}/two/{table}.parquet")
+    for run in ("one", "two", "full"):
+        got = incremental.merge_bills_since_last_run(spark, f"{tmp_path}/{run}", f"{tmp_path}/target")
+    want = incremental.merge_bills_since_last_run(spark, str(full), f"{tmp_path}/at-once")
+    assert got.count() == want.count() > 0 and got.exceptAll(want).isEmpty()
+    versions = VersionedTable(spark, f"{tmp_path}/target").log().count()
+    incremental.merge_bills_since_last_run(spark, str(full), f"{tmp_path}/target")
+    assert VersionedTable(spark, f"{tmp_path}/target").log().count() == versions
