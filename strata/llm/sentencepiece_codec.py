@@ -33,9 +33,9 @@ SPACE = "▁"
 #: A unit's boundaries are the bits of one long.
 MAX_UNIT = 60
 #: Units that every task gets: this many of the commonest, none longer than MAX_UNIT.
-COMMON_UNITS = 2 ** 17
+COMMON_UNITS = 2 ** 16
 #: Texts whose units a worker holds at a time.
-TEXTS_AT_ONCE = 1000
+TEXTS_AT_ONCE = 300
 
 
 class PieceModel:

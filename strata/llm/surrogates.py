@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from strata.llm.corpus import read_table, written
 
 EMAIL = r"[\w.%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
-IP = r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d.])"
+IP = r"(?<!\d)(?<!\d\.)(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)"
 PHONE = r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,3}(?!\d)|(?<!\d)\(\d{2,4}\) ?\d{3,4}[ .-]\d{3,4}(?!\d)"
 NUMBER = r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])|(?<!\w)\d(?:[ -]?\d){12,18}(?!\w)"
 IBAN = r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?!\w)"
