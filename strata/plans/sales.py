@@ -69,7 +69,7 @@ def build_sales_monthly_by_state(sales: DataFrame) -> DataFrame:
     """Sales count and value per sale month and normalised customer state."""
     return (sales.groupBy(F.substring("data", 1, 7).alias("month"),
                           F.upper(F.trim(F.col("cliente.estado"))).alias("state"))
-            .agg(F.count(F.lit(1)).alias("sales"), F.sum("total").alias("total")))
+            .agg(F.count(F.lit(1)).alias("sales"), F.coalesce(F.sum("total"), F.lit(0.0)).alias("total")))
 
 
 def build_sale_status_summary(sales: DataFrame, sale_details: DataFrame) -> DataFrame:
@@ -225,7 +225,8 @@ sales AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY
 
 SALES_MONTHLY_BY_STATE_SQL = f"""
 WITH {SALES_SQL}
-SELECT substr(data, 1, 7) AS month, upper(trim(cliente.estado)) AS state, count(*) AS sales, sum(total) AS total
+SELECT substr(data, 1, 7) AS month, upper(trim(cliente.estado)) AS state, count(*) AS sales,
+       coalesce(sum(total), 0) AS total
 FROM sales GROUP BY 1, 2
 """
 
