@@ -8,11 +8,13 @@ are the rows of a Parquet table, so writes are all or nothing and any store will
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -89,8 +91,14 @@ def unpack(data: bytes, start: int = 0, end: int | None = None) -> np.ndarray:
 
 #: Texts of these letters only can be lower-cased first, as the tokenizer does it letter by letter.
 OTHER_LETTERS = re.compile(r"[^\x00-\u024f]")
+LETTER = r"a-z\xdf-\xf6\xf8-\xff"
 #: A full stop or comma between a letter and a blank is a word of its own to the tokenizer.
-STOP = re.compile(r"(?<=[a-z\xdf-\xf6\xf8-\xff])([.,])(?=[ \n]|$)")
+STOP = re.compile(rf"(?<=[{LETTER}])([.,])(?= )")
+OTHER_STOP = re.compile(rf"[^{LETTER} ][.,] ")
+PLAIN_WORD = re.compile(rf"[{LETTER}]+")
+#: Characters of text whose new words are looked up together, and plain words given to the tokenizer as one text.
+LOOKED_UP = 2 ** 20
+JOINED_WORDS = 1000
 
 
 class WordEncoder:
@@ -102,24 +110,46 @@ class WordEncoder:
     def __init__(self, definition: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark's tasks use the cores
         self.tokenizer = Tokenizer.from_str(definition)
+        suffix = json.loads(definition)["model"].get("end_of_word_suffix")
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
         self.known: dict[str, bytes] = {}
 
-    def encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:
+    def encode(self, texts: Sequence[str | None]) -> Iterator[np.ndarray]:
         """The ids of each text, END last."""
         end = np.array([END], "<u4").tobytes()
-        for text in texts:
-            text = text or ""
-            if not OTHER_LETTERS.search(text):
-                text = text.lower()
-            words = STOP.sub(r" \1", text).replace("\n", " ").split(" ")
-            new = list(set(words).difference(self.known))
-            if new:
-                found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-                self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, found))
-            yield np.frombuffer(b"".join(map(self.known.__getitem__, words)) + end, "<u4")
+        portion = np.cumsum([len(text or "") for text in texts]) // LOOKED_UP
+        for _, some in groupby(zip(portion, texts), lambda x: x[0]):
+            cut = [self._words(text or "") for _, text in some]
+            self._learn(set().union(*cut).difference(self.known))
+            for words in cut:
+                yield np.frombuffer(b"".join(map(self.known.__getitem__, words)) + end, "<u4")
             if len(self.known) > CACHED_WORDS:
                 self.known = first_half(self.known)
 
+    def _words(self, text: str) -> list[str]:
+        if not OTHER_LETTERS.search(text):
+            text = text.lower()
+        text = text.replace("\n", " ") + " "
+        if OTHER_STOP.search(text):
+            return STOP.sub(r" \1", text).split(" ")
+        return text.replace(". ", " . ").replace(", ", " , ").split(" ")
+
+    def _learn(self, new: set[str]) -> None:
+        """Remember the ids of new words. Those of plain letters share a text, which their last tokens divide."""
+        plain = list(filter(PLAIN_WORD.fullmatch, new))
+        groups = [plain[i:i + JOINED_WORDS] for i in range(0, len(plain), JOINED_WORDS)]
+        for words, found in zip(groups, self.tokenizer.encode_batch_fast([" ".join(g) for g in groups], add_special_tokens=False)):
+            ids = np.array(found.ids, "<u4")
+            ends = (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()
+            if len(ends) == len(words):
+                ids = ids.tobytes()
+                self.known.update((w, ids[a:b]) for w, a, b in zip(words, [0, *ends], ends))
+        others = list(new.difference(self.known))
+        found = self.tokenizer.encode_batch_fast(others, add_special_tokens=False)
+        self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(others, found))
+
 
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> WordEncoder:
