@@ -64,11 +64,23 @@ class PieceModel:
         """Every two characters that stand side by side in a piece."""
         return {piece[i:i + 2] for piece, _, _ in self.pieces for i in range(len(piece) - 1)}
 
+    @cached_property
+    def unit(self) -> re.Pattern:
+        """Pieces hold spaces at their start only, and no line feed, tab or return.
+
+        A word also ends before a sign that stands beside no letter or digit in any piece, so
+        that "end" and "end," are one unit.
+        """
+        beside = {c for pair in self.adjacent if pair[0].isalnum() or pair[1].isalnum() for c in pair}
+        signs = re.escape("".join(sorted({c for p, _, _ in self.pieces for c in p if not c.isalnum()} - beside - {SPACE, "_"})))
+        apart = f"{SPACE}*+[^\\W_]++(?=[{signs}])|" if signs else ""
+        return re.compile(f"{apart}[\n\r\t]|{SPACE}+[^{SPACE}\n\r\t]*|[^{SPACE}\n\r\t]+")
+
     def units(self, text: str | None) -> list[str]:
         """The text with spaces marked, one put before it, cut into units."""
         if not text:
             return []
-        found = UNIT.findall(SPACE + text.replace(" ", SPACE))
+        found = self.unit.findall(SPACE + text.replace(" ", SPACE))
         if max(map(len, found)) > MAX_UNIT:
             found = [u for unit in found for u in (self._cut(unit) if len(unit) > MAX_UNIT else [unit])]
         return found
@@ -83,32 +95,31 @@ class PieceModel:
         return [unit[a:b] for a, b in zip([0, *ends], [*ends, len(unit)])]
 
 
-#: Pieces hold spaces at their start only, and no line feed, tab or return.
-UNIT = re.compile(f"[\n\r\t]|{SPACE}+[^{SPACE}\n\r\t]*|[^{SPACE}\n\r\t]+")
-
-
 def _edge(part: str, edge: Column) -> Column:
-    """Edges are longs of rank (24 bits), start (6), end (6) and id + 1 (20), so they sort by rank, then start."""
+    """Edges are longs of rank (25 bits), start (6), end (6) and id + 1 (20), so they sort by rank, then start."""
     shift, bits = {"start": (26, 6), "end": (20, 6), "id": (0, 20)}[part]
     return F.shiftright(edge, shift).bitwiseAND(F.lit(2 ** bits - 1)).cast("int")
 
 
-def _inner(edge: Column) -> Column:
-    """Bits of the boundaries strictly within an edge."""
-    one = F.lit(1).cast("long")
-    return F.call_function("shiftleft", one, _edge("end", edge)) - F.call_function("shiftleft", one, _edge("start", edge) + 1)
+def _bit(place: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("long"), place)
+
+
+def _spans(bounds: Column, edge: Column, symbols: int) -> Column:
+    """Whether an edge covers exactly so many of the symbols that `bounds` separates."""
+    start, end = _edge("start", edge), _edge("end", edge)
+    return ((F.bit_count(bounds.bitwiseAND(_bit(end + 1) - _bit(start))) == symbols + 1)
+            & (F.getbit(bounds, start) == 1) & (F.getbit(bounds, end) == 1))
 
 
 def _merged(edges: Column, length: Column) -> Column:
     """Boundaries left after merging, by rank, each edge that spans exactly two symbols."""
     def merge(bounds: Column, edge: Column) -> Column:
-        inner = _inner(edge)
-        fits = ((F.bit_count(bounds.bitwiseAND(inner)) == 1) & (F.getbit(bounds, _edge("start", edge)) == 1)
-                & (F.getbit(bounds, _edge("end", edge)) == 1))
-        return F.when(fits, bounds.bitwiseAND(F.bitwise_not(inner))).otherwise(bounds)
+        inner = _bit(_edge("end", edge)) - _bit(_edge("start", edge) + 1)
+        return F.when(_spans(bounds, edge, 2), bounds.bitwiseAND(F.bitwise_not(inner))).otherwise(bounds)
 
-    every = F.call_function("shiftleft", F.lit(1).cast("long"), length + 1) - 1
-    return F.aggregate(F.array_sort(edges), every, merge)
+    # Edges of one character merge nothing. There is one for each character, and they sort last.
+    return F.aggregate(F.slice(F.sort_array(edges), F.lit(1), F.size(edges) - length), _bit(length + 1) - 1, merge)
 
 
 def encoded_units(units: DataFrame, model: PieceModel) -> DataFrame:
@@ -123,21 +134,20 @@ def encoded_units(units: DataFrame, model: PieceModel) -> DataFrame:
                   .select("unit", "n", "start", F.explode(F.sequence(
                       F.col("start") + 1, F.least(length, F.col("start") + longest))).alias("end"))
                   .withColumn("piece", F.substring("unit", F.col("start") + 1, F.col("end") - F.col("start"))))
-    edge = F.expr("shiftleft(cast(coalesce(rank, 0) as bigint), 32) + shiftleft(cast(start as bigint), 26)"
+    edge = F.expr("shiftleft(cast(if(end = start + 1, 1 << 24, rank) as bigint), 32) + shiftleft(cast(start as bigint), 26)"
                   " + shiftleft(cast(end as bigint), 20) + coalesce(id, -1) + 1")
     lattice = (substrings.join(pieces, "piece", "left").where("id is not null or end = start + 1")
                .groupBy("unit", "n").agg(F.collect_list(edge).alias("edges")))
-    on_path = F.filter("edges", lambda e: (
-        (F.getbit("bounds", _edge("start", e)) == 1) & (F.getbit("bounds", _edge("end", e)) == 1)
-        & (F.col("bounds").bitwiseAND(_inner(e)) == 0)))
-    path = F.array_sort(F.transform(on_path, lambda e: F.struct(_edge("start", e).alias("start"), (_edge("id", e) - 1).alias("id"))))
+    # Without their rank, edges sort by start.
+    path = F.sort_array(F.transform(F.filter("edges", lambda e: _spans(F.col("bounds"), e, 1)),
+                                    lambda e: e.bitwiseAND(F.lit(2 ** 32 - 1))))
     first_byte = model.library.piece_to_id("<0x00>")
 
     def ids(step: Column) -> Column:
-        code = F.hex(F.substring("unit", step["start"] + 1, F.lit(1)))
+        code = F.hex(F.substring("unit", _edge("start", step) + 1, F.lit(1)))
         in_bytes = F.transform(F.sequence(F.lit(1), F.length(code), F.lit(2)), lambda i: (
             F.conv(F.substring(code, i, F.lit(2)), 16, 10).cast("int") + first_byte))
-        return F.when(step["id"] >= 0, F.array(step["id"])).otherwise(in_bytes)
+        return F.when(_edge("id", step) > 0, F.array(_edge("id", step) - 1)).otherwise(in_bytes)
 
     return (lattice.withColumn("bounds", _merged(F.col("edges"), length))
             .select("unit", "n", F.flatten(F.transform(path, ids)).alias("ids")))
@@ -166,11 +176,14 @@ def _rare_units(model: Broadcast, common: Broadcast):
 
 def _assemble(model: Broadcast, common: Broadcast):
     @F.pandas_udf("array<int>")
-    def assemble(texts: pd.Series, rare: pd.Series) -> pd.Series:
+    def assemble(texts: pd.Series, rare: pd.Series, sizes: pd.Series, rare_ids: pd.Series) -> pd.Series:
         out = []
-        for text, own in zip(texts, rare):
+        for text, own, size, own_ids in zip(texts, rare, sizes, rare_ids):
             units = model.value.units(text)
-            ids = {x["unit"]: np.asarray(x["ids"], "<i4").tobytes() for x in own} if own is not None else {}
+            ids = {}
+            if own is not None:
+                ends, packed = (4 * np.cumsum(size)).tolist(), np.asarray(own_ids, "<i4").tobytes()
+                ids = {unit: packed[a:b] for unit, a, b in zip(own.split(" "), [0, *ends], ends)}
             # What no safe place cuts, such as one letter repeated a hundred times.
             ids |= {u: model.value.by_library(u) for u in set(units).difference(common.value, ids)}
             out.append(np.frombuffer(b"".join([common.value.get(u) or ids[u] for u in units]), "<i4"))
@@ -200,9 +213,12 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
     key = F.xxhash64("text")  # texts that share a key share the list of their rare units
     rare = (docs.select(key.alias("key"), "text").mapInPandas(_rare_units(model_everywhere, common), "key long, unit string")
             .join(table.select("unit", "ids"), "unit")
-            .groupBy("key").agg(F.collect_set(F.struct("unit", "ids")).alias("rare")))
+            .groupBy("key").agg(F.collect_set(F.struct("unit", "ids")).alias("rare"))
+            # One text and two flat arrays take a worker far less memory than an object for each unit.
+            .select("key", F.array_join("rare.unit", " ").alias("rare"), F.transform("rare.ids", F.size).alias("sizes"),
+                    F.flatten("rare.ids").alias("rare_ids")))
     return (docs.select(F.struct("*").alias("row"), key.alias("key")).join(rare, "key", "left")
-            .select("row", _assemble(model_everywhere, common)("row.text", "rare").alias("ids")))
+            .select("row", _assemble(model_everywhere, common)("row.text", "rare", "sizes", "rare_ids").alias("ids")))
 
 
 def decode(ids: Column, model: PieceModel) -> Column:
