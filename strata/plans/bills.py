@@ -90,13 +90,12 @@ def build_silver_ledger(silver_payables: DataFrame, silver_receivables: DataFram
     """
     bills = union_fill_missing(silver_payables.withColumn("tipo", F.lit(PAYABLE)),
                                silver_receivables.withColumn("tipo", F.lit(RECEIVABLE)))
-    cats = silver_categories.select("id", "nome", "categoria_pai")
-    parent_of = cats.select(F.col("id").alias("categoria_principal_id"),
-                            F.col("categoria_pai").alias("categoria_pai_id"))
-    name_of = cats.select(F.col("id").alias("categoria_pai_id"), F.col("nome").alias("categoria_pai_nome"))
-    with_parent = bills.join(parent_of, "categoria_principal_id", "left")
-    with_name = with_parent.join(name_of, "categoria_pai_id", "left")
-    return with_name.select(*LEDGER_COLUMNS)
+    parent_of = silver_categories.select(F.col("id").alias("categoria_principal_id"),
+                                         F.col("categoria_pai").alias("categoria_pai_id"))
+    name_of = silver_categories.select(F.col("id").alias("categoria_pai_id"), F.col("nome").alias("categoria_pai_nome"))
+    # Categories find their parent's name among themselves, so bills are joined once.
+    parents = parent_of.join(name_of, "categoria_pai_id", "left")
+    return bills.join(parents, "categoria_principal_id", "left").select(*LEDGER_COLUMNS)
 
 
 # --- bills for reports ------------------------------------------------------------------------------
@@ -159,9 +158,11 @@ def build_expense_by_parent_category(bills: DataFrame, categories: DataFrame) ->
     latest = latest_by_key(categories.where(F.col("id").isNotNull()), ["id"], ["versao"], tie_break=False)
     parents = latest.select(F.col("id").alias("category"), F.col("categoria_pai").alias("parent_id"))
     d = bills.where((F.col("tipo") == PAYABLE) & F.col("category").isNotNull())
-    joined = d.join(parents, "category", "left")
-    return (joined.groupBy("parent_id", F.substring("data_vencimento", 1, 4).alias("year"))
-            .agg(F.count(F.lit(1)).alias("bills"), F.sum("total").alias("total")))
+    # Summed per category first, so that a category with many bills is one row a year in the join.
+    yearly = (d.groupBy("category", F.substring("data_vencimento", 1, 4).alias("year"))
+              .agg(F.count(F.lit(1)).alias("bills"), F.sum("total").alias("total")))
+    return (yearly.join(parents, "category", "left").groupBy("parent_id", "year")
+            .agg(F.sum("bills").alias("bills"), F.sum("total").alias("total")))
 
 
 def build_unknown_bill_categories(bills: DataFrame, categories: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from strata.functions.columns import money, text_day
 from strata.operators.ranking import value_rank
 from strata.operators.relate import latest_by_key
 from strata.operators.shape import threshold_filter, typed_projection
-from strata.session import run_stamp
+from strata.session import new_run_dir, run_stamp
 from strata.sources.lake import Sources, layer_sink
 
 CUSTOMER_FIELDS = ["id", "nome", "email", "telefone", "endereco", "cidade", "estado", "pais", "cep"]
@@ -137,22 +137,26 @@ def silver_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def sales_with_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Sales joined to their customer's person rows; unknown customers drop."""
-    src = Sources(spark, source_dir)
-    return build_sales_with_customers(src.sale_orders, src.people)
+    """Sales joined to their customer's person rows; unknown customers drop.
+
+    Writes the joined table and its high-value subset, and returns the joined table as written.
+    """
+    return spark.read.parquet(publish_sales_with_customers(spark, source_dir, new_run_dir(spark, "sales"))["sales_with_customers"])
 
 
 def high_value_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows of sales_with_customers whose total is above 1000."""
-    return build_high_value_sales(sales_with_customers(spark, source_dir))
+    src = Sources(spark, source_dir)
+    return build_high_value_sales(build_sales_with_customers(src.sale_orders, src.people))
 
 
 def publish_sales_with_customers(spark: SparkSession, source_dir: str, lake_root: str,
-                                 layer: str = "trusted", reports_layer: str = "reports") -> dict[str, str]:
+                                 layer: str = "trusted", reports_folder: str = "reports") -> dict[str, str]:
     """Write the joined table, then the high-value subset read back from it to a reports folder."""
-    joined = layer_sink(sales_with_customers(spark, source_dir), lake_root, layer, "sales_with_customers")
+    src = Sources(spark, source_dir)
+    joined = layer_sink(build_sales_with_customers(src.sale_orders, src.people), lake_root, layer, "sales_with_customers")
     written = spark.read.parquet(joined)
-    high = layer_sink(build_high_value_sales(written), lake_root, reports_layer, "high_value_sales")
+    high = layer_sink(build_high_value_sales(written), lake_root, layer, "high_value_sales", folder=reports_folder)
     return {"sales_with_customers": joined, "high_value_sales": high}
 
 

@@ -77,9 +77,11 @@ def node_categories(nodes: DataFrame) -> DataFrame:
             .where(F.col("category").isNotNull()).distinct())
 
 
-def _mapped_bills(bills: DataFrame) -> DataFrame:
+def _category_totals(bills: DataFrame) -> DataFrame:
+    """Bills summed per kind, category and due month, before statement lines copy them."""
     return (bills.where(F.col("data_vencimento").isNotNull() & F.col("category").isNotNull())
-            .select("tipo", "id", "category", "total", F.substring("data_vencimento", 1, 7).alias("month")))
+            .groupBy("tipo", "category", F.substring("data_vencimento", 1, 7).alias("month"))
+            .agg(F.sum("total").alias("total")))
 
 
 def _pnl(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -91,7 +93,7 @@ def _pnl(df: DataFrame, keys: list[str]) -> DataFrame:
 
 def build_income_statement_monthly(bills: DataFrame, nodes: DataFrame) -> DataFrame:
     """Revenue and expense per statement node and due month, from the bills it maps."""
-    joined = _mapped_bills(bills).join(node_categories(nodes), "category")
+    joined = _category_totals(bills).join(node_categories(nodes), "category")
     out = _pnl(joined, ["node_tipo", "node_id", "parent_item_id", "month"])
     return out.select("node_tipo", "node_id", "parent_item_id", "month", "receitas", "despesas", "resultado")
 
@@ -107,7 +109,7 @@ def build_income_statement_rollup(bills: DataFrame, nodes: DataFrame) -> DataFra
     total_map = mapping.select(F.lit("total").alias("level"), F.lit(None).cast("string").alias("node_id"),
                                "category")
     levels = sub_map.unionByName(item_map).unionByName(total_map).distinct()
-    joined = _mapped_bills(bills).join(levels, "category")
+    joined = _category_totals(bills).join(levels, "category")
     # A bill mapped to a row through several categories cannot happen (one category per
     # bill), and (level, node, category) is distinct, so each bill counts once per row.
     out = _pnl(joined, ["level", "node_id", "month"])

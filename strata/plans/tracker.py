@@ -15,7 +15,8 @@ from strata.functions.columns import (MS_PER_DAY, MS_PER_HOUR, epoch_ms, epoch_m
 from strata.operators.order_stats import blocked_running, group_median
 from strata.operators.relate import dedup_by_key
 from strata.operators.shape import require_not_null, typed_projection, valid_interval
-from strata.sources.lake import Sources
+from strata.session import new_run_dir
+from strata.sources.lake import Sources, layer_sink
 
 SESSION_GAP_MS = 30 * 60 * 1000
 OUTLIER_Z = 3.5
@@ -310,8 +311,9 @@ def time_entry_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def time_entries_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Raw time-entry rows the Silver filters reject, each with its reason."""
-    return build_time_entries_quarantine(Sources(spark, source_dir).time_entries)
+    """Raw time-entry rows the Silver filters reject, each with its reason, written as a quarantine table."""
+    rejected = build_time_entries_quarantine(Sources(spark, source_dir).time_entries)
+    return spark.read.parquet(layer_sink(rejected, new_run_dir(spark, "time-entries"), "quarantine", "time_entries"))
 
 
 # --- reference SQL (DuckDB, over the source tables as views) ----------------------------------------

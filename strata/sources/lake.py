@@ -12,10 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 DEFAULT_FORMAT = "parquet"
 
 
-def table_path(root: str, layer: str | None, table: str) -> str:
-    """Path of a table: `<root>/<layer>/<table>.parquet`, or `<root>/<table>.parquet`."""
-    base = root.rstrip("/")
-    return f"{base}/{layer}/{table}.parquet" if layer else f"{base}/{table}.parquet"
+def table_path(root: str, layer: str | None, table: str, folder: str | None = None) -> str:
+    """Path of a table: `<root>/<layer>/<folder>/<table>.parquet`, without the parts not given."""
+    return "/".join([root.rstrip("/"), *filter(None, [layer, folder]), f"{table}.parquet"])
 
 
 def read_source(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
@@ -24,19 +23,19 @@ def read_source(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
 
 
 def layer_scan(spark: SparkSession, root: str, layer: str, table: str,
-               fmt: str = DEFAULT_FORMAT) -> DataFrame:
-    """Read a whole table of a layer."""
-    return spark.read.format(fmt).load(table_path(root, layer, table))
+               fmt: str = DEFAULT_FORMAT, folder: str | None = None) -> DataFrame:
+    """Read a whole table of a layer, or of a folder within it."""
+    return spark.read.format(fmt).load(table_path(root, layer, table, folder))
 
 
 def layer_sink(df: DataFrame, root: str, layer: str, table: str,
-               fmt: str = DEFAULT_FORMAT, mode: str = "overwrite") -> str:
-    """Write a table to a layer, replacing the previous copy; returns its path.
+               fmt: str = DEFAULT_FORMAT, mode: str = "overwrite", folder: str | None = None) -> str:
+    """Write a table to a layer, or a folder within it, replacing the previous copy; returns its path.
 
     Never overwrite a table that the same plan reads: Spark deletes the old files before
     the new ones are complete.
     """
-    path = table_path(root, layer, table)
+    path = table_path(root, layer, table, folder)
     df.write.format(fmt).mode(mode).save(path)
     return path
 

@@ -1,7 +1,7 @@
 import os
 import tempfile
 
-from strata.plans import sales
+from strata.plans import sales, tracker
 from strata.sources.lake import VersionedTable, layer_scan, layer_sink, read_source
 
 
@@ -26,6 +26,19 @@ def test_sales_publish_writes_joined_and_reports_tables(spark, odd):
     assert joined.where("total > 1000").exceptAll(high).isEmpty()
 
 
+def test_folder_within_a_layer(spark):
+    root = tempfile.mkdtemp(prefix="lake-")
+    path = layer_sink(spark.range(4), root, "gold", "numbers", folder="reports")
+    assert path == f"{root}/gold/reports/numbers.parquet"
+    assert layer_scan(spark, root, "gold", "numbers", folder="reports").count() == 4
+
+
+def test_rejected_time_entries_are_written(spark, odd):
+    rejected = tracker.time_entries_quarantine(spark, odd)
+    assert rejected.count() > 0
+    assert all("/quarantine/time_entries.parquet/" in path for path in rejected.inputFiles())
+
+
 def test_versioned_table_follows_newest_commit(spark):
     root = tempfile.mkdtemp(prefix="vt-")
     table = VersionedTable(spark, root)
