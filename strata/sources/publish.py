@@ -16,16 +16,17 @@ RESULT_SCHEMA = "table_name string, row_count bigint, content_hash_match boolean
 
 
 def same_rows(a: DataFrame, b: DataFrame) -> bool:
-    """True when two tables hold exactly the same multiset of rows.
+    """True when two tables hold the same multiset of rows.
 
-    Exact, in one shuffle: rows of `a` count +1 and rows of `b` count -1, grouped by every
-    column (nested values compared whole, NULL equal to NULL); any group whose count is
-    not zero is a difference. Partial aggregation folds repeated rows before the shuffle.
+    Compares the row counts and two sums of row hashes, which no order of rows changes, so
+    no row is shuffled. Rows are hashed as JSON that names NULLs, as plain hashes skip them.
     """
-    signed = (a.select(*a.columns, F.lit(1).alias("_side"))
-              .unionByName(b.select(*a.columns, F.lit(-1).alias("_side"))))
-    diff = signed.groupBy(*a.columns).agg(F.sum("_side").alias("_net")).where(F.col("_net") != 0)
-    return diff.isEmpty()
+    def digest(df: DataFrame) -> tuple:
+        row = F.to_json(F.struct(*a.columns), {"ignoreNullFields": "false"})
+        sums = [F.sum(F.xxhash64(F.lit(salt), "row").cast("decimal(20,0)")) for salt in (1, 2)]
+        return tuple(df.select(row.alias("row")).agg(F.count(F.lit(1)), *sums).first())
+
+    return digest(a) == digest(b)
 
 
 def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], gold_root: str | None = None,

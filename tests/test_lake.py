@@ -3,6 +3,7 @@ import tempfile
 
 from strata.plans import sales, tracker
 from strata.sources.lake import VersionedTable, layer_scan, layer_sink, read_source
+from strata.sources.publish import same_rows
 
 
 def test_layer_round_trip_and_overwrite(spark, odd):
@@ -49,3 +50,14 @@ def test_versioned_table_follows_newest_commit(spark):
     # A stopped write leaves files in a folder no commit names; readers never see them.
     spark.range(100).write.parquet(os.path.join(root, "v=3"))
     assert table.current().count() == 5
+
+
+def test_copies_are_compared_as_multisets(spark):
+    def table(*rows):
+        return spark.createDataFrame(rows, "a string, b string, c struct<d: int, e: int>")
+
+    x, y, z = ("x", None, (1, None)), (None, "x", (1, None)), ("x", None, (None, 1))
+    assert same_rows(table(x, y, y), table(y, x, y))
+    assert same_rows(table(), table())
+    for other in [table(x, x, y), table(x, y), table(x, y, z), table(y, y, y)]:
+        assert not same_rows(table(x, y, y), other)
