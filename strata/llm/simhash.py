@@ -19,7 +19,7 @@ from itertools import repeat
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.corpus import read_table, written
@@ -55,13 +55,13 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """(doc_id, fp) for every row of `docs` (doc_id, text)."""
+    """Every row of `docs` with the fingerprint `fp` in place of its text."""
 
     @F.pandas_udf("long")
     def of_texts(texts: pd.Series) -> pd.Series:
         return pd.Series([fingerprint(text, shingle_words) for text in texts], dtype=np.int64)
 
-    return docs.select("doc_id", of_texts("text").alias("fp"))
+    return docs.withColumn("fp", of_texts("text")).drop("text")
 
 
 def _masks(parts: int) -> list[np.uint64]:
@@ -192,6 +192,14 @@ def near_links(prints: DataFrame, max_distance: int = MAX_DISTANCE, parts: int =
             .groupBy("part", "leaf").applyInPandas(search, "a long, b long"))
 
 
+def _components(prints: DataFrame, member: Column, max_distance: int) -> DataFrame:
+    """(fp, component, first) for every distinct fingerprint; first is the smallest `member` among its rows."""
+    distinct = written(prints.groupBy("fp").agg(F.min(member).alias("first")), "distinct-fingerprints")
+    linked = linked_components(near_links(distinct, max_distance))
+    return distinct.join(linked.withColumnRenamed("node", "fp"), "fp", "left").withColumn(
+        "component", F.coalesce("component", "fp"))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """(doc_id, fp, component_id) for every row of `docs` (doc_id, text).
 
@@ -201,11 +209,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_dis
     null if no row of the component has one. Repeated rows get equal results.
     """
     prints = written(fingerprints(docs.select("doc_id", "text"), shingle_words), "fingerprints")
-    distinct = written(prints.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
-    linked = linked_components(near_links(distinct, max_distance))
-    grouped = distinct.join(linked.withColumnRenamed("node", "fp"), "fp", "left").withColumn(
-        "component", F.coalesce("component", "fp"))
-    smallest = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    grouped = _components(prints, F.col("doc_id"), max_distance)
+    smallest = grouped.groupBy("component").agg(F.min("first").alias("component_id"))
     return prints.join(grouped.join(smallest, "component").select("fp", "component_id"), "fp").select(
         "doc_id", "fp", "component_id")
 
@@ -217,7 +222,10 @@ def document_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
-    first = near_duplicates(docs).where("doc_id = component_id").select(F.col("doc_id").alias("first_id")).distinct()
-    whole = docs.select(F.struct("*").alias("row"))
-    return whole.join(first, F.col("row.doc_id") == F.col("first_id"), "left_semi").select("row.*")
+    """One row of each group of near duplicates: one with the smallest id, or any if none has an id."""
+    # Ids can be missing or repeated, so rows are told apart by a key that is written with them.
+    rows = written(docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("key")), "keyed-documents")
+    prints = written(fingerprints(rows.select("row.doc_id", "row.text", "key")), "fingerprints")
+    grouped = _components(prints, F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "key"), MAX_DISTANCE)
+    kept = grouped.groupBy("component").agg(F.min("first").alias("first"))
+    return rows.join(kept.select("first.key"), "key", "left_semi").select("row.*")

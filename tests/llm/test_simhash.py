@@ -62,5 +62,15 @@ def test_odd_rows(spark):
     got = {(r.doc_id, r.component_id) for r in simhash.near_duplicates(docs).collect()}
     assert got == {(1, 1), (5, 1), (2, 2), (3, 2), (4, 2), (None, None), (6, 6), (7, 7)}
     kept = simhash.keep_one_of_each(spark, docs, "")
-    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [1, 2, 6, 7]
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id for r in kept.collect()), key=str) == [1, 2, 6, 7, None]
     assert simhash.near_duplicates(no_documents(spark)).count() == 0
+
+
+def test_one_row_of_each_group_stays(spark):
+    # Made up: a text loaded many times under one id, one known only without ids, one with and without.
+    texts = [" ".join(f"{word}{i}" for i in range(30)) for word in ("red", "green", "blue")]
+    rows = [(1, texts[0])] * 50 + [(None, texts[1])] * 3 + [(None, texts[2]), (9, texts[2]), (8, texts[2])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    kept = simhash.keep_one_of_each(spark, docs, "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, texts[0]), (None, texts[1]), (8, texts[2])], key=str)
