@@ -27,10 +27,13 @@ SAMPLE_PER_LANGUAGE = 900
 UNSEEN = 2.0 ** -16
 #: Cross-entropies of longer texts do not get steadier than those of this many characters.
 STEADY_CHARS = 200
-#: Fewer calibration documents than this set no limit, and only texts without a letter are rejected.
+#: A language with fewer calibration documents than this takes its limit from those of all languages.
 LEAST_CALIBRATION = 30
-#: How far beyond the farthest calibration document a text may lie.
-MARGIN = 1.25
+#: This share of a language's calibration documents is taken as usual; the farthest ones may be
+#: labelled wrongly. A text may lie FAR of the way from there to where a model guesses blindly.
+#: Texts in two known languages lie about half way.
+USUAL = 0.9
+FAR = 2 / 3
 WORD = re.compile(r"[^\W\d_]+")
 #: Words whose scores a worker remembers between batches, and texts handled at a time.
 CACHED_WORDS = 300_000
@@ -113,15 +116,20 @@ class KneserNey:
 
 
 class LanguageModel:
-    """The models of all languages and the cross-entropy above which a text is in none of them."""
+    """The models of all languages and how far above its usual cross-entropy a text is in none of them."""
 
     def __init__(self, counts: dict[str, tuple[list[str], np.ndarray]]):
         self.languages = sorted(counts)
         self.models = [KneserNey(*counts[lang]) for lang in self.languages]
         self.expected = np.zeros(len(self.models))
-        self.limit = np.inf
+        self.limits = self._blind()
         self._forget()
 
+    def _blind(self) -> np.ndarray:
+        """Where a model predicts a text no better than letters drawn evenly from its alphabet."""
+        evenly = np.log([max(2, len(m.grams[0][0])) for m in self.models])
+        return (evenly - self.expected) * np.sqrt(STEADY_CHARS)
+
     def _forget(self) -> None:
         self._rows: dict[str, int] = {}
         self._table = np.zeros((0, len(self.models) + 1))
@@ -155,21 +163,26 @@ class LanguageModel:
         return out
 
     def calibrate(self, texts: list[str], languages: list[str]) -> None:
-        """Set the limit from labelled texts that the models have not seen.
+        """Set each language's limit from labelled texts that the models have not seen.
 
-        All languages share it, so that one whose sample happens to be uniform is not stricter.
+        A few wrong labels do not move it. With too few texts, blind guessing is the limit.
         """
         totals = self.totals(texts)
         chars = totals[:, -1]
-        widest = 1.0
+        spreads = []
         for k, lang in enumerate(self.languages):
             own = np.array([x == lang for x in languages], bool) & (chars > 0)
+            entropy = -totals[own, k] / chars[own]
             if own.any():
-                entropy = -totals[own, k] / chars[own]
                 self.expected[k] = np.median(entropy)
-                spread = (entropy - self.expected[k]) * np.sqrt(np.minimum(chars[own], STEADY_CHARS))
-                widest = max(widest, spread.max())
-        self.limit = MARGIN * widest if len(texts) >= LEAST_CALIBRATION else np.inf
+            spreads.append((entropy - self.expected[k]) * np.sqrt(np.minimum(chars[own], STEADY_CHARS)))
+        self.limits = self._blind()
+        together = np.concatenate(spreads)
+        for k, own in enumerate(spreads):
+            usual = own if len(own) >= LEAST_CALIBRATION else together
+            if len(usual) >= LEAST_CALIBRATION:
+                edge = np.quantile(usual, USUAL)
+                self.limits[k] = edge + FAR * (self.limits[k] - edge)
 
     def predict(self, texts: list[str | None]) -> pd.DataFrame:
         """Language, confidence from 0 to 1, and whether the text is in none of the languages."""
@@ -185,7 +198,7 @@ class LanguageModel:
         return pd.DataFrame({
             "language": np.where(none, UNDETERMINED, np.array(self.languages, object)[best]),
             "score": np.where(none, 0.0, 1 / share.sum(axis=1)),
-            "rejected": none | (excess > self.limit),
+            "rejected": none | (excess > self.limits[best]),
         })
 
 

@@ -1,6 +1,7 @@
 """Language identification: accuracy on held-out documents, a proper distribution, odd rows."""
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from strata.llm import language_id
@@ -41,3 +42,26 @@ def test_odd_rows(spark):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} >= {1, 5, 7}
     with pytest.raises(ValueError):
         language_id.fit(no_documents(spark))
+
+
+@pytest.mark.parametrize("unseen", ["de", "es", "fr"])
+@pytest.mark.parametrize("wrong_labels", [0, 3])
+def test_texts_in_an_unseen_language_are_rejected(spark, sf001, unseen, wrong_labels):
+    documents = read_table(spark, sf001, "documents").where("length(text) >= 200").toPandas().sort_values("doc_id")
+    known, foreign = documents[documents["lang"] != unseen], documents[documents["lang"] == unseen]
+    learned, held_out = known[::2], known[1::2]
+    words = {lang: pd.Series(" ".join(texts).lower()).str.findall(language_id.WORD).explode().value_counts()
+             for lang, texts in learned[::2]["text"].groupby(learned["lang"])}
+    model = language_id.LanguageModel({lang: (list(n.index), n.to_numpy()) for lang, n in words.items()})
+    # Some texts of the unseen language are labelled as English on purpose.
+    calibration = pd.concat([learned[1::2], foreign[:wrong_labels].assign(lang="en")])
+    model.calibrate(list(calibration["text"]), list(calibration["lang"]))
+    assert model.predict(list(foreign["text"]))["rejected"].mean() > 0.95
+    assert model.predict(list(held_out["text"]))["rejected"].mean() < 0.01
+
+
+def test_few_labelled_texts_still_reject_other_scripts():
+    words = "the cat sat on the mat and looked at the big dog that ran over a field".split()
+    model = language_id.LanguageModel({"en": (words, np.ones(len(words)))})
+    model.calibrate(["the dog sat on the mat"], ["en"])
+    assert list(model.predict(["the big cat ran at the dog", "Быстрая лиса прыгает через ленивую собаку"])["rejected"]) == [False, True]
