@@ -2,12 +2,14 @@
 
 Each detected value gets a keyed replacement of its own kind: an address stays an address, a
 name keeps its title, gender and script, a number its grouping. The same value gets the same
-surrogate in every document, so references still match, and no two values share one. All of it
-is built from SQL functions.
+surrogate in every document, and the same surname the same new one in every name, so references
+still match. No two values share a surrogate. All of it is built from SQL functions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,6 +52,16 @@ def _pick(words: str, digest: Column, at: int) -> Column:
     return F.get(options, _number(digest, at, len(words.split())))
 
 
+def _word(script: str, digest: Column, syllables: int) -> Column:
+    """A capitalised word of so many syllables."""
+    parts = []
+    for i in range(syllables):
+        if i and i % 10 == 0:  # a digest has the digits of ten
+            digest = F.sha2(digest, 256)
+        parts.append(_pick(SYLLABLES[script], digest, i % 10))
+    return F.initcap(F.concat(*parts))
+
+
 def _same_shape(value: Column, digest: Column) -> Column:
     """Each digit and ASCII letter replaced by another of its kind; all else, and so the format, stays."""
     stream = F.concat(digest, F.sha2(digest, 256), F.sha2(F.reverse(digest), 256))
@@ -64,44 +76,68 @@ def _same_shape(value: Column, digest: Column) -> Column:
     return F.array_join(F.transform(F.split(value, ""), replaced), "")
 
 
-def surrogate(value: Column, attempt: Column, key: str) -> Column:
-    """The replacement of a detected value; another attempt gives another one."""
-    again = attempt.cast("string")
-    digest = _digest(key, F.lower(value), again)
+def _is_cyrillic(value: Column) -> Column:
+    return value.rlike(r"\p{IsCyrillic}[\p{L}'-]+$")
+
+
+def _surname(value: Column) -> Column:
+    """The surname in a detected name, in small letters; null for all other values."""
+    return F.when(value.rlike(f"^(?:{NAME})$"), F.lower(F.element_at(F.split(value, " "), -1)))
+
+
+def _new_surname(surname: Column, attempt: int, key: str) -> Column:
+    digest = _digest(key, surname, F.lit(str(attempt)))
+    return F.when(_is_cyrillic(surname), _word("cyrillic", digest, 3 + attempt)).otherwise(_word("latin", digest, 3 + attempt))
+
+
+def surrogate(value: Column, family: Column, attempt: int, key: str) -> Column:
+    """The replacement of a detected value, for a name with the surname `family`.
+
+    Each further attempt gives another one that is longer, so that there are always enough.
+    """
+    # Spellings that differ in case only are told apart once they collide.
+    digest = _digest(key, value if attempt else F.lower(value), F.lit(str(attempt)))
+    more = F.substring(F.sha2(F.concat(F.lit("more"), digest), 256), 1, 2 * attempt)
+    more_digits = F.translate(more, "abcdef", "012345")
     words = F.split(value, " ")
-    surname = _digest(key, F.lower(F.element_at(words, -1)), again)  # one family keeps one name
-    script = F.when(value.rlike(r"\p{IsCyrillic}[\p{L}'-]+$"), "cyrillic").otherwise("latin")
 
-    def person(kind: str) -> Column:
-        family = F.initcap(F.concat(*(_pick(SYLLABLES[kind], surname, i) for i in range(3)),
-                                    F.when(attempt > 0, _pick(SYLLABLES[kind], surname, 3)).otherwise("")))
+    def person(script: str) -> Column:
         woman = F.when(value.rlike(f"^(?:{WOMAN})\\b"), True).when(value.rlike(f"^(?:{MAN})\\b"), False).otherwise(
             _number(digest, 1, 2) == 0)
-        given = F.when(woman, _pick(WOMEN[kind], digest, 0)).otherwise(_pick(MEN[kind], digest, 0))
-        return F.concat_ws(" ", words[0], F.when(F.size(words) > 2, given), family)
-
-    address = F.concat_ws(".", F.lit("10"), *(_number(digest, i, 256).cast("string") for i in range(3)))
-    secret = F.concat(F.regexp_extract(value, "^(AKIA|ghp_|sk-|xox[abp]-)?", 0), F.substring(
-        F.concat(digest, F.sha2(digest, 256)), F.lit(1), F.length(value) - F.length(F.regexp_extract(value, "^(AKIA|ghp_|sk-|xox[abp]-)?", 0))))
+        given = F.when(woman, _pick(WOMEN[script], digest, 0)).otherwise(_pick(MEN[script], digest, 0))
+        if not attempt:
+            return F.concat_ws(" ", words[0], F.when(F.size(words) > 2, given), family)
+        second = F.concat(F.lit("-"), _word(script, F.sha2(digest, 256), attempt))
+        return F.when(F.size(words) > 2, F.concat_ws(" ", words[0], F.concat(given, second), family)).otherwise(
+            F.concat(words[0], F.lit(" "), family, second))
+
+    # Addresses of four numbers cannot grow. When they run short, one of the longer kind follows.
+    long_address = F.concat(F.lit("fd"), F.substring(digest, 1, 2), *(
+        F.concat(F.lit(":"), F.substring(digest, 4 * i + 3, 4)) for i in range(7)))
+    address = long_address if attempt > 3 else F.concat_ws(
+        ".", F.lit("10"), *(_number(digest, i, 256).cast("string") for i in range(3)))
+    prefix = F.regexp_extract(value, "^(AKIA|ghp_|sk-|xox[abp]-)?", 0)
+    secret = F.concat(prefix, F.substring(F.concat(digest, F.sha2(digest, 256)), F.lit(1), F.length(value) - F.length(prefix)), more)
     country = F.regexp_extract(value, r"^(\+\d{1,3}(?=\D)|[A-Z]{2})?", 0)
-    return (F.when(value.contains("@"), F.concat(_same_shape(F.substring_index(value, "@", 1), digest), F.lit("@"),
+    return (F.when(value.contains("@"), F.concat(_same_shape(F.substring_index(value, "@", 1), digest), more, F.lit("@"),
                                                  _same_shape(F.element_at(F.split(F.substring_index(value, "@", -1), r"\."), 1), F.sha2(digest, 256)),
                                                  F.lit(".example.org")))
             .when(value.rlike(f"^(?:{IP})$"), address)
             .when(value.rlike(f"^(?:{SECRET})$"), secret)
-            .when(value.rlike(f"^(?:{NAME})$"), F.when(script == "cyrillic", person("cyrillic")).otherwise(person("latin")))
-            .otherwise(F.concat(country, _same_shape(F.regexp_replace(value, r"^(\+\d{1,3}(?=\D)|[A-Z]{2})", ""), digest))))
+            .when(family.isNotNull(), F.when(_is_cyrillic(value), person("cyrillic")).otherwise(person("latin")))
+            .otherwise(F.concat(country, _same_shape(F.regexp_replace(value, r"^(\+\d{1,3}(?=\D)|[A-Z]{2})", ""), digest), more_digits)))
 
 
-def assigned_surrogates(values: DataFrame, key: str) -> DataFrame:
+def _one_each(values: DataFrame, made: Callable[[int], Column]) -> DataFrame:
     """(value, surrogate) for distinct `value`s, no surrogate twice and none equal to a value.
 
-    Of values that collide the first keeps its surrogate, the others try again until none does.
+    `made` gives the surrogate of a row at an attempt. Of values that collide the first keeps
+    its surrogate, the others try again until none does.
     """
     done, attempt = None, 0
     waiting = values
     while True:
-        tried = waiting.select("value", surrogate(F.col("value"), F.lit(attempt), key).alias("surrogate"))
+        tried = waiting.select("value", made(attempt).alias("surrogate"))
         taken = values.select(F.col("value").alias("surrogate"))
         if done is not None:
             taken = taken.unionAll(done.select("surrogate"))
@@ -114,6 +150,20 @@ def assigned_surrogates(values: DataFrame, key: str) -> DataFrame:
         attempt += 1
 
 
+def assigned_surrogates(values: DataFrame, key: str) -> DataFrame:
+    """(value, surrogate) for distinct `value`s, no surrogate twice and none equal to a value.
+
+    Each surname gets one new surname, which stands in every name that holds the old one.
+    """
+    named = values.select("value", _surname(F.col("value")).alias("surname"))
+    surnames = written(named.where("surname is not null").groupBy("surname").count().select(F.col("surname").alias("value")), "surnames")
+    # New surnames are compared in small letters, as the old ones are.
+    families = _one_each(surnames, lambda attempt: F.lower(_new_surname(F.col("value"), attempt, key))).select(
+        F.col("value").alias("surname"), F.initcap("surrogate").alias("family"))
+    known = written(named.join(families, "surname", "left").select("value", "family"), "values-with-surnames")
+    return _one_each(known, lambda attempt: surrogate(F.col("value"), F.col("family"), attempt, key))
+
+
 def pseudonymised(docs: DataFrame, key: str) -> DataFrame:
     """`docs` as `row` with row.text replaced, and `n_replaced`.
 

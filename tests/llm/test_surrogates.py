@@ -34,6 +34,23 @@ def test_no_two_values_share_a_surrogate(spark):
     assert found.count() == found.select("surrogate").distinct().count() == 20_000
 
 
+def test_values_that_look_alike_get_surrogates_of_their_own(spark):
+    values = ["-@-.com", "-@-.net", "a@b.example", "a@b.EXAMPLE", "Mr Smith", "Mr SMITH", "Г-н Иванов", "+1 23 45 67"]
+    values += [f"Mr {given} Smith" for given in ("John", "Jon", "JOHN", *(f"J{a}{b}" for a in "aeiou" for b in "aeiou"))]
+    found = surrogates.assigned_surrogates(spark.createDataFrame([(v,) for v in values], "value string"), "k").collect()
+    assert len(found) == len({r.surrogate for r in found}) == len(values)
+
+
+def test_a_surname_is_replaced_alike_in_every_name(spark):
+    # More surnames than the shortest new ones; the families must hold together all the same.
+    surname = F.initcap(F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij"))
+    families = spark.range(10, 12_010).select(surname.alias("surname"))
+    values = families.select(F.explode(F.array(*(F.concat(F.lit(start), "surname") for start in ("Mr ", "Mrs Anna ")))).alias("value"))
+    new = surrogates.assigned_surrogates(values, "k").select(
+        F.element_at(F.split("value", " "), -1).alias("old"), F.element_at(F.split("surrogate", " "), -1).alias("new")).distinct()
+    assert new.count() == new.select("old").distinct().count() == new.select("new").distinct().count() == 12_000
+
+
 def test_odd_rows_pass_unchanged(spark):
     docs = odd_documents(spark)
     got = surrogates.pseudonymised(docs, "k").select("row.*")
