@@ -17,7 +17,19 @@ from strata.llm.corpus import read_table, written
 
 EMAIL = r"[\w.%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 IP = r"(?<!\d)(?<!\d\.)(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)"
+#: Public, private and link-local addresses; the words of a program, such as std::add, are none.
+IPV6 = (r"(?<![\w:.])(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}"
+        r"|(?:[23][0-9A-Fa-f]{3}|[Ff][CcDd][0-9A-Fa-f]{2}|[Ff][Ee][89ABab][0-9A-Fa-f])(?::[0-9A-Fa-f]{1,4}){0,6}::"
+        r"(?:[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4}){0,5})?)(?![\w:])")
 PHONE = r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,3}(?!\d)|(?<!\d)\(\d{2,4}\) ?\d{3,4}[ .-]\d{3,4}(?!\d)"
+#: Numbers without a country code, in groupings that dates, amounts and serial numbers do not have:
+#: 212-555-0187, 8 495 123-45-67, 030 5551234, 020 7946 0958, 089 123 45 67, (030) 5551234, 06 12 34 56 78.
+NATIONAL = (r"(?<!\w)(?<!\w[/-])(?<!\d[.,])(?:"
+            r"(?:1[ .-])?(?:[2-9]\d{2}-[2-9]\d{2}-\d{4}|[2-9]\d{2}\.[2-9]\d{2}\.\d{4}|[2-9]\d{2} [2-9]\d{2}[ -]\d{4})"
+            r"|(?:8[ -]?)?(?:\(\d{3,4}\) ?|\d{3}[ -])\d{3}[ -]\d{2}[ -]\d{2}"
+            r"|0[1-9]\d{1,3}[ /-](?:\d{5,8}|\d{3,4}[ -]\d{3,5}|\d{3}[ -]\d{2}[ -]\d{2})"
+            r"|0[1-9](?:[ -]\d{7,8}| \d{4} \d{4}|(?:[ .-]\d{2}){4})"
+            r"|\(0\d{1,4}\) ?\d{5,8})(?!\w|[.,/-]\d)")
 NUMBER = r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])|(?<!\w)\d(?:[ -]?\d){12,18}(?!\w)"
 IBAN = r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?!\w)"
 SECRET = r"(?<!\w)(?:[0-9a-f]{32,128}|(?:AKIA|ghp_|sk-|xox[abp]-)[\w-]{12,})(?!\w)"
@@ -25,7 +37,7 @@ SECRET = r"(?<!\w)(?:[0-9a-f]{32,128}|(?:AKIA|ghp_|sk-|xox[abp]-)[\w-]{12,})(?!\
 WOMAN = "Mrs|Ms|Miss|Frau|Mme|Madame|Sra|Señora|Г-жа"
 MAN = "Mr|Herr|Monsieur|Sr|Señor|Г-н"
 NAME = rf"(?<!\w)(?:{WOMAN}|{MAN}|Dr|Prof)\.? \p{{Lu}}[\p{{L}}'-]+(?: \p{{Lu}}[\p{{L}}'-]+)?"
-ANY = "|".join((EMAIL, IP, PHONE, NUMBER, IBAN, SECRET, NAME))
+ANY = "|".join((EMAIL, IP, IPV6, PHONE, NUMBER, IBAN, SECRET, NATIONAL, NAME))
 
 #: Given names by gender and syllables of surnames, in Latin and in Cyrillic letters.
 WOMEN = {"latin": "Ada Clara Emma Irene Laura Marta Nora Olivia Paula Rita Sara Vera",
@@ -123,6 +135,7 @@ def surrogate(value: Column, family: Column, attempt: int, key: str) -> Column:
                                                  _same_shape(F.element_at(F.split(F.substring_index(value, "@", -1), r"\."), 1), F.sha2(digest, 256)),
                                                  F.lit(".example.org")))
             .when(value.rlike(f"^(?:{IP})$"), address)
+            .when(value.rlike(f"^(?:{IPV6})$"), long_address)
             .when(value.rlike(f"^(?:{SECRET})$"), secret)
             .when(family.isNotNull(), F.when(_is_cyrillic(value), person("cyrillic")).otherwise(person("latin")))
             .otherwise(F.concat(country, _same_shape(F.regexp_replace(value, r"^(\+\d{1,3}(?=\D)|[A-Z]{2})", ""), digest), more_digits)))

@@ -35,7 +35,7 @@ def test_no_two_values_share_a_surrogate(spark):
 
 
 def test_values_that_look_alike_get_surrogates_of_their_own(spark):
-    values = ["-@-.com", "-@-.net", "a@b.example", "a@b.EXAMPLE", "Mr Smith", "Mr SMITH", "Г-н Иванов", "+1 23 45 67"]
+    values = ["-@-.com", "-@-.net", "a@b.example", "a@b.EXAMPLE", "Mr Smith", "Mr SMITH", "Г-н Иванов", "+1 23 45 67", "2001:db8::1", "2001:DB8::1"]
     values += [f"Mr {given} Smith" for given in ("John", "Jon", "JOHN", *(f"J{a}{b}" for a in "aeiou" for b in "aeiou"))]
     found = surrogates.assigned_surrogates(spark.createDataFrame([(v,) for v in values], "value string"), "k").collect()
     assert len(found) == len({r.surrogate for r in found}) == len(values)
@@ -51,6 +51,23 @@ def test_a_surname_is_replaced_alike_in_every_name(spark):
     assert new.count() == new.select("old").distinct().count() == new.select("new").distinct().count() == 12_000
 
 
+def test_national_numbers_and_long_addresses_are_found(spark):
+    # All numbers and addresses are made up.
+    values = ["212-555-0187", "1-212-555-0187", "212.555.0187", "030 5551234", "0171-5550187", "030/5551234", "020 7946 0958",
+              "01632 960 983", "(030) 5551234", "06 12 34 56 78", "8 (495) 123-45-67", "2001:db8::1", "fe80::1ff:fe23:4567:890a",
+              "2001:db8:0:0:8:800:200c:417a"]
+    for value, text in zip(values, replaced(spark, [f"Call {value}, then {value}." for value in values])):
+        first, second = re.fullmatch(r"Call (.+), then (.+)\.", text).groups()
+        assert first == second
+        assert first != value and not set(re.findall(r"[0-9]{4,}", value)) & set(re.findall(r"[0-9]{4,}", first))
+
+
+def test_clean_numbers_stay(spark):
+    texts = ["On 2024-05-06 at 12:30:45, 01-2024, 05/2024 and 09.11.2001.", "1,234,567.89 or 1.234.567,89 or 0.030 555",
+             "Version 10.2.3, order 2024-000123, pages 212-555", "std::vector, a::b, Face::add, 10:20:30", "007 123456 and 12 345 678", "12 34 56"]
+    assert replaced(spark, texts) == texts
+
+
 def test_odd_rows_pass_unchanged(spark):
     docs = odd_documents(spark)
     got = surrogates.pseudonymised(docs, "k").select("row.*")
