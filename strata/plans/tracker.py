@@ -228,16 +228,19 @@ def build_time_entry_outliers(entries: DataFrame) -> DataFrame:
         "entry_id", "user_id", "duration_ms", "median_ms", "z")
 
 
+def rejection_reason() -> F.Column:
+    """The first reason for which the Silver filters reject a raw entry; NULL when they keep it."""
+    return (F.when(F.col("id").isNull(), F.lit("missing_id"))
+            .when(F.col("user").isNull() | F.col("user.id").isNull(), F.lit("missing_user"))
+            .when(F.col("start").isNull(), F.lit("missing_start"))
+            .when(F.col("end").isNull(), F.lit("missing_end"))
+            .when(~F.coalesce(epoch_ms("end") > epoch_ms("start"), F.lit(False)), F.lit("end_not_after_start")))
+
+
 def build_time_entries_quarantine(time_entries: DataFrame) -> DataFrame:
     """Every raw row the Silver filters reject, with the first reason that applies."""
-    start, end = epoch_ms("start"), epoch_ms("end")
-    reason = (F.when(F.col("id").isNull(), F.lit("missing_id"))
-              .when(F.col("user").isNull() | F.col("user.id").isNull(), F.lit("missing_user"))
-              .when(F.col("start").isNull(), F.lit("missing_start"))
-              .when(F.col("end").isNull(), F.lit("missing_end"))
-              .when(~F.coalesce(end > start, F.lit(False)), F.lit("end_not_after_start")))
     return (time_entries.select(F.col("id").alias("entry_id"), F.col("user.id").alias("user_id"),
-                                F.col("start"), F.col("end"), reason.alias("reason"))
+                                F.col("start"), F.col("end"), rejection_reason().alias("reason"))
             .where(F.col("reason").isNotNull()))
 
 
