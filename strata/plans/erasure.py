@@ -73,16 +73,3 @@ def erase_persons(spark: SparkSession, bronze_dir: str, requests: DataFrame, roo
 
     with ThreadPoolExecutor(max_workers=len(PERSONAL)) as pool:
         return spark.createDataFrame(list(pool.map(one, PERSONAL)), "table_name string, row_count bigint, erased_rows bigint")
-
-
-# --- reference SQL (DuckDB, over the source tables as views), where persons who left ask to be erased -------
-
-PERSONAL_DATA_ERASURE_SQL = """
-WITH asked AS (
-  SELECT id FROM (SELECT id, ativo FROM people WHERE id IS NOT NULL
-                  QUALIFY row_number() OVER (PARTITION BY id ORDER BY data_alteracao DESC) = 1) WHERE NOT ativo)
-SELECT 'people' AS table_name, count(*) AS row_count, count(*) FILTER (id IN (FROM asked)) AS erased_rows FROM people
-UNION ALL SELECT 'payables', count(*), count(*) FILTER (fornecedor.id IN (FROM asked)) FROM payables
-UNION ALL SELECT 'receivables', count(*), count(*) FILTER (cliente.id IN (FROM asked)) FROM receivables
-UNION ALL SELECT 'sale_orders', count(*), count(*) FILTER (cliente.id IN (FROM asked)) FROM sale_orders
-"""
