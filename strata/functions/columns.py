@@ -158,9 +158,9 @@ def squeeze_spaces(col: str | Column) -> Column:
 
 
 def _accent_table() -> tuple[str, str]:
-    """Precomposed Latin letters (U+00C0-U+024F) and their base letters, by Unicode decomposition."""
+    """Precomposed Latin letters and their base letters, by Unicode decomposition."""
     src, dst = [], []
-    for code in range(0x00C0, 0x0250):
+    for code in [*range(0x00C0, 0x0250), *range(0x1E00, 0x1F00)]:
         ch = chr(code)
         base = unicodedata.normalize("NFD", ch)[0]
         if base != ch and base.isascii():

@@ -85,16 +85,16 @@ def build_silver_ledger(silver_payables: DataFrame, silver_receivables: DataFram
     """Payables tagged 'D' and receivables tagged 'R' with the parent of their main category.
 
     Both lookups use the one-row-per-id categories, so a category with several versions
-    never multiplies ledger rows: parent id from the main category, parent name from the
-    parent's own row.
+    never multiplies ledger rows. The parent's id and name come from its own row, so both are
+    NULL for a parent that is missing.
     """
     bills = union_fill_missing(silver_payables.withColumn("tipo", F.lit(PAYABLE)),
                                silver_receivables.withColumn("tipo", F.lit(RECEIVABLE)))
     parent_of = silver_categories.select(F.col("id").alias("categoria_principal_id"),
-                                         F.col("categoria_pai").alias("categoria_pai_id"))
+                                         F.col("categoria_pai").alias("categoria_pai_id")).where("categoria_pai_id is not null")
     name_of = silver_categories.select(F.col("id").alias("categoria_pai_id"), F.col("nome").alias("categoria_pai_nome"))
     # Categories find their parent's name among themselves, so bills are joined once.
-    parents = parent_of.join(name_of, "categoria_pai_id", "left")
+    parents = parent_of.join(name_of, "categoria_pai_id")
     return bills.join(parents, "categoria_principal_id", "left").select(*LEDGER_COLUMNS)
 
 
@@ -361,7 +361,7 @@ b AS (
   UNION ALL
   SELECT id, descricao, data_vencimento, status, total, nao_pago, pago, data_criacao, data_alteracao,
          categoria_principal_id, categoria_principal_nome, NULL, NULL, _loaded_at, 'R', cliente_id, cliente_nome FROM rec)
-SELECT c1.categoria_pai AS categoria_pai_id, b.categoria_principal_id, b.id, b.descricao, b.data_vencimento, b.status,
+SELECT c2.id AS categoria_pai_id, b.categoria_principal_id, b.id, b.descricao, b.data_vencimento, b.status,
        b.total, b.nao_pago, b.pago, b.data_criacao, b.data_alteracao, b.categoria_principal_nome, b.fornecedor_id,
        b.fornecedor_nome, b._loaded_at, b.tipo, b.cliente_id, b.cliente_nome, c2.nome AS categoria_pai_nome
 FROM b LEFT JOIN cat c1 ON b.categoria_principal_id = c1.id LEFT JOIN cat c2 ON c1.categoria_pai = c2.id

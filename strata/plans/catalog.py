@@ -6,13 +6,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.plans import (bills, incremental, installments, learning, people, quality, refresh, sales, statement,
-                          tracker)
+from strata.plans import (bills, incremental, installments, learning, open_debt, parties, people, quality, refresh, row_accounting,
+                          sales, star_schema, statement, tracker)
 from strata.streaming import jobs
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = [tracker, bills, statement, installments, people, sales, quality, learning]
+_MODULES = [tracker, bills, statement, installments, people, sales, quality, learning, open_debt, parties, row_accounting, star_schema]
 _EXTRA: dict[str, Query] = {
     "silver_refresh": refresh.silver_refresh,
     "gold_publish": refresh.gold_publish,

@@ -286,10 +286,11 @@ def build_installments_unknown_accounts(installments: DataFrame, bank_accounts:
     """Installments whose account is missing or unknown, per carried account id."""
     known = bank_accounts.where(F.col("id").isNotNull()).select(F.col("id").alias("id_conta_financeira")).distinct()
     rows = installments.select(F.col("conta_financeira.id").alias("id_conta_financeira"), "valor_pago", "nao_pago")
-    unknown = rows.join(known, "id_conta_financeira", "left_anti")
-    return (unknown.groupBy("id_conta_financeira")
+    # Summed before the join, so that a busy account is one row in it.
+    sums = (rows.groupBy("id_conta_financeira")
             .agg(F.count(F.lit(1)).alias("installments"), F.sum("valor_pago").alias("valor_pago"),
                  F.sum("nao_pago").alias("nao_pago")))
+    return sums.join(known, "id_conta_financeira", "left_anti")
 
 
 def build_installment_status_monthly(installments: DataFrame) -> DataFrame:

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from strata.functions.columns import money, text_day
 from strata.operators.ranking import value_rank
-from strata.operators.relate import latest_by_key
+from strata.operators.relate import dedup_by_key, latest_by_key
 from strata.operators.shape import threshold_filter, typed_projection
-from strata.session import new_run_dir, run_stamp
+from strata.session import materialised, new_run_dir, run_stamp
 from strata.sources.lake import Sources, layer_sink
 
 CUSTOMER_FIELDS = ["id", "nome", "email", "telefone", "endereco", "cidade", "estado", "pais", "cep"]
@@ -24,11 +24,14 @@ NO_DETAIL = "SEM_DETALHE"
 
 def build_silver_sales(sale_orders: DataFrame, sale_details: DataFrame, loaded_at: str) -> DataFrame:
     """Every sale with customer, e-mail status and the status of its detail record (left
-    join, unmatched details unused); one row per sale id, newest version first."""
-    details = sale_details.where(F.col("sales_id").isNotNull()).select(
+    join, unmatched details unused); one row per sale id, newest version first. Each side has one
+    row per sale before they are joined."""
+    details = dedup_by_key(sale_details.where(F.col("sales_id").isNotNull()).select(
         F.col("sales_id").alias("_sid"), F.col("venda.situacao.nome").alias("_sit_nome"),
-        F.col("venda.situacao.descricao").alias("_sit_desc"))
-    joined = sale_orders.join(details, sale_orders["id"] == details["_sid"], "left")
+        F.col("venda.situacao.descricao").alias("_sit_desc")), ["_sid"])
+    # Rows equal in (id, data_alteracao) are copies.
+    orders = latest_by_key(sale_orders, ["id"], ["data_alteracao"], tie_break=False)
+    joined = orders.join(details, orders["id"] == details["_sid"], "left")
     specs = [("id", "string", "id"), (money("total"), None, "total"), ("id_legado", "int", "id_legado"),
              ("data", "string", "data"), ("criado_em", "string", "criado_em"),
              ("data_alteracao", "string", "data_alteracao"), ("tipo", "string", "tipo"),
@@ -39,7 +42,7 @@ def build_silver_sales(sale_orders: DataFrame, sale_details: DataFrame, loaded_a
               ("status_email.status", "string", "status_email_status"),
               ("status_email.enviado_em", "string", "status_email_enviado_em"),
               (F.lit(loaded_at), None, "_loaded_at")]
-    return latest_by_key(typed_projection(joined, specs), ["id"], ["data_alteracao"])
+    return typed_projection(joined, specs)
 
 
 def build_sales_with_customers(sale_orders: DataFrame, people: DataFrame) -> DataFrame:
@@ -60,8 +63,8 @@ def build_high_value_sales(sales_with_customers: DataFrame, bound: float = HIGH_
 
 
 def build_sales(sale_orders: DataFrame) -> DataFrame:
-    # Rows equal in (id, data_alteracao) are copies.
     """Newest version of every sale with an id."""
+    # Rows equal in (id, data_alteracao) are copies.
     return latest_by_key(sale_orders.where(F.col("id").isNotNull()), ["id"], ["data_alteracao"], tie_break=False)
 
 
@@ -96,7 +99,8 @@ def build_customer_rfm(sales: DataFrame, as_of: str = RFM_AS_OF) -> DataFrame:
                 F.sum("total").alias("monetary")))
     per = per.withColumn("recency_days",
                          F.datediff(F.lit(as_of).cast("date"), text_day("_last")).cast("int"))
-    per = per.withColumn("_neg_recency", -F.col("recency_days"))
+    # Written once: a sum computed twice may differ in its last bit and miss its own rank.
+    per = materialised(per.withColumn("_neg_recency", -F.col("recency_days")))
     ranked = value_rank(value_rank(value_rank(per, "_neg_recency", "_rr"), "frequency", "_fr"), "monetary", "_mr")
     n = F.broadcast(per.agg(F.count(F.lit(1)).alias("_n")).withColumn("_one", F.lit(1)))
     out = ranked.withColumn("_one", F.lit(1)).join(n, "_one")

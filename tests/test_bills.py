@@ -49,3 +49,14 @@ def test_ledger_rows_are_payables_plus_receivables(spark, odd):
     ledger = B.silver_ledger(spark, odd)
     assert ledger.count() == B.silver_payables(spark, odd).count() + B.silver_receivables(spark, odd).count()
     assert ledger.select("tipo", "id").distinct().count() == ledger.count()
+
+
+def test_ledger_without_the_parent_category(spark):
+    categories = spark.createDataFrame([("child", "gone"), ("leaf", "root"), ("root", None)], "id string, categoria_pai string").selectExpr("*", "upper(id) as nome")
+    bills = [("1", "child"), ("2", "leaf"), ("3", "root"), ("4", "unknown"), ("5", None)]
+    columns = [c for c in B.LEDGER_COLUMNS if c not in ("id", "categoria_principal_id", "categoria_pai_id", "categoria_pai_nome", "tipo", "cliente_id", "cliente_nome")]
+    payables = spark.createDataFrame(bills, "id string, categoria_principal_id string").selectExpr("*", *(f"cast(null as string) as {c}" for c in columns))
+    receivables = payables.limit(0).selectExpr("*", "'' as cliente_id", "'' as cliente_nome").drop("fornecedor_id", "fornecedor_nome")
+    found = B.build_silver_ledger(payables, receivables, categories)
+    assert sorted((r.id, r.categoria_pai_id, r.categoria_pai_nome) for r in found.collect()) == [
+        ("1", None, None), ("2", "root", "ROOT"), ("3", None, None), ("4", None, None), ("5", None, None)]
