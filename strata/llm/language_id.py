@@ -185,9 +185,14 @@ class LanguageModel:
                 self.limits[k] = edge + FAR * (self.limits[k] - edge)
 
     def predict(self, texts: list[str | None]) -> pd.DataFrame:
-        """Language, confidence from 0 to 1, and whether the text is in none of the languages."""
+        """Language, confidence from 0 to 1, and whether the text is in none of the languages.
+
+        Without any known language every text is undetermined, and only one without a letter is rejected.
+        """
         totals = self.totals(texts)
         chars = totals[:, -1]
+        if not self.models:
+            return pd.DataFrame({"language": UNDETERMINED, "score": 0.0, "rejected": chars == 0})
         n = np.maximum(chars, 1)
         entropy = -totals[:, :-1] / n[:, None]
         best = entropy.argmin(axis=1)
@@ -205,7 +210,7 @@ class LanguageModel:
 def fit(documents: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
     """Fit on `documents` (doc_id, text, lang), of which at most `per_language` per language are used.
 
-    Rows without a language, a text or an id take no part. The sample is the documents with
+    Rows without a language, a text or an id take no part. Without any labelled text the model knows no language. The sample is the documents with
     the smallest hash of their id, so it is the same on every run.
     """
     labelled = documents.where("lang is not null and text is not null and doc_id is not null")
@@ -218,8 +223,6 @@ def fit(documents: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Langua
               .select("doc_id", F.row_number().over(by_hash).alias("place")).where(F.col("place") <= per_language))
     # One id of eight bytes per sampled document: bounded by the number of languages.
     sample = labelled.select("doc_id", "text", "lang").join(F.broadcast(chosen), "doc_id").toPandas()
-    if sample.empty:
-        raise ValueError("no labelled documents to learn from")
     sample = sample.sort_values(["lang", "place"], ignore_index=True)
     fits = sample["place"] % 3 != 0
     counts = {}
@@ -227,10 +230,9 @@ def fit(documents: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Langua
         words = pd.Series([w for text in texts for w in WORD.findall(text.lower())], dtype=object).value_counts()
         if len(words):
             counts[lang] = (list(words.index), words.to_numpy())
-    if not counts:
-        raise ValueError("no labelled document holds a letter")
     model = LanguageModel(counts)
-    model.calibrate(list(sample[~fits]["text"]), list(sample[~fits]["lang"]))
+    if counts:
+        model.calibrate(list(sample[~fits]["text"]), list(sample[~fits]["lang"]))
     return model
 
 

@@ -75,6 +75,7 @@ def fit(documents: DataFrame, labels: DataFrame) -> np.ndarray:
     """Weights from `documents` (doc_id, text) and `labels` (doc_id, quality 0 or 1).
 
     At most SAMPLE labels are used. Rows without an id or a label take no part.
+    Without any label every text scores one half.
     """
     chosen = (labels.where("doc_id is not null and quality in (0, 1)").select("doc_id", "quality").distinct()
               .orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(SAMPLE))
@@ -87,7 +88,7 @@ def fit(documents: DataFrame, labels: DataFrame) -> np.ndarray:
     found = (sample.withColumn("order", F.xxhash64("doc_id", F.lit(7)))
              .groupBy(F.pmod("order", F.lit(SHARDS)).alias("shard")).applyInPandas(train, "weights binary").collect())
     if not found:
-        raise ValueError("no labelled documents to learn from")
+        return np.zeros(SLOTS + 1, "<f4")
     return np.mean([np.frombuffer(r.weights, "<f4") for r in found], axis=0)
 
 

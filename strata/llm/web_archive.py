@@ -27,6 +27,20 @@ def base32_sha1(data: Column) -> Column:
     return F.translate(F.concat(*parts), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
 
 
+def _uri(url: str) -> Column:
+    """A URL that can't end its header line: control characters are percent-encoded, byte by byte."""
+    controls = [*range(32), 127]
+    out = F.coalesce(url, F.lit(""))
+    kept = F.when(out.rlike("[\\x00-\\x1f\\x7f]"), _replaced(out, {chr(c): f"%{c:02X}" for c in controls}))
+    return kept.otherwise(out)
+
+
+def _replaced(text: Column, by: dict[str, str]) -> Column:
+    for old, new in by.items():
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return text
+
+
 def write_archive(pages: DataFrame, path: str, captured_at: str = CAPTURED_AT, min_bytes: int = MIN_REVISIT_BYTES) -> None:
     """Write a record for each row of `pages` (page_id, url, html) under `path`.
 
@@ -35,7 +49,7 @@ def write_archive(pages: DataFrame, path: str, captured_at: str = CAPTURED_AT, m
     row are responses too, and a record without a page_id revisits the response if there is one.
     """
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
-    addressed = pages.select("page_id", F.coalesce("url", F.lit("")).alias("url"), payload.alias("payload")).withColumn(
+    addressed = pages.select("page_id", _uri("url").alias("url"), payload.alias("payload")).withColumn(
         "digest", F.sha2("payload", 256))
     # Copies meet within each task before the shuffle, so a payload of many pages travels once
     # per task. A second digest and the length verify that equal addresses mean equal bytes.

@@ -40,8 +40,14 @@ def test_odd_rows(spark):
     assert all(r.rejected and r.score == 0 for r in got if r.language == "und")
     kept = language_id.keep_identified(spark, docs, "")
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} >= {1, 5, 7}
-    with pytest.raises(ValueError):
-        language_id.fit(no_documents(spark))
+
+
+def test_without_labelled_texts(spark):
+    none = language_id.fit(no_documents(spark))
+    got = odd_documents(spark).select("doc_id", language_id.identify(none, spark)("text").alias("p")).select("doc_id", "p.*").collect()
+    assert {(r.language, r.score) for r in got} == {("und", 0.0)}
+    assert {r.doc_id for r in got if r.rejected} == {2, 3, 4, 6}
+    assert language_id.keep_identified(spark, no_documents(spark), "").count() == 0
 
 
 @pytest.mark.parametrize("unseen", ["de", "es", "fr"])

@@ -1,7 +1,5 @@
 """The quality classifier on held-out labels and odd rows."""
 
-import pytest
-
 from strata.llm import quality
 from strata.llm.corpus import read_table
 from tests.llm.odd_rows import no_documents, odd_documents
@@ -19,5 +17,6 @@ def test_odd_rows(spark):
     weights = quality.fit(odd_documents(spark), labels)
     scores = [r[0] for r in odd_documents(spark).select(quality.quality_score(weights, spark)("text")).collect()]
     assert len(scores) == 9 and all(0 <= s <= 1 for s in scores) and scores[0] > scores[7]
-    with pytest.raises(ValueError):
-        quality.fit(no_documents(spark), labels)
+    unlearned = quality.fit(no_documents(spark), labels)
+    assert {r[0] for r in odd_documents(spark).select(quality.quality_score(unlearned, spark)("text")).collect()} == {0.5}
+    assert no_documents(spark).select(quality.quality_score(unlearned, spark)("text")).count() == 0
