@@ -20,11 +20,12 @@ from functools import cached_property
 from itertools import chain
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import sentencepiece
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from strata.llm.corpus import read_table, written
 
@@ -153,41 +154,57 @@ def encoded_units(units: DataFrame, model: PieceModel) -> DataFrame:
             .select("unit", "n", F.flatten(F.transform(path, ids)).alias("ids")))
 
 
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """So few texts at a time that their units take a worker little memory."""
+    for batch in batches:
+        for start in range(0, len(batch), TEXTS_AT_ONCE):
+            yield batch.slice(start, TEXTS_AT_ONCE)
+
+
 def _count_units(model: Broadcast):
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for texts in (batch["text"][i:i + TEXTS_AT_ONCE] for batch in batches for i in range(0, len(batch), TEXTS_AT_ONCE)):
-            found = Counter()
-            for text in texts:
-                found.update(model.value.units(text))
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _portions(batches):
+            found = Counter(chain.from_iterable(map(model.value.units, batch["text"].to_pylist())))
             found = {unit: n for unit, n in found.items() if len(unit) <= MAX_UNIT}
-            yield pd.DataFrame({"unit": pd.Series(list(found), dtype=object), "n": list(found.values())})
+            yield pa.record_batch({"unit": pa.array(found, pa.string()), "n": pa.array(found.values(), pa.int64())})
     return count
 
 
+def _rare(units: list[str], common: dict[str, bytes]) -> list[str]:
+    """The different units that not every task knows, in the order in which they are numbered."""
+    return sorted(u for u in set(units).difference(common) if len(u) <= MAX_UNIT)
+
+
 def _rare_units(model: Broadcast, common: Broadcast):
-    def rare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = [[u for u in set(model.value.units(text)).difference(common.value) if len(u) <= MAX_UNIT]
-                     for text in batch["text"]]
-            yield pd.DataFrame({"key": np.repeat(batch["key"].to_numpy(), [len(x) for x in found]),
-                                "unit": pd.Series(list(chain.from_iterable(found)), dtype=object)})
+    def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _portions(batches):
+            found = [_rare(model.value.units(text), common.value) for text in batch["text"].to_pylist()]
+            sizes = [len(x) for x in found]
+            yield pa.record_batch({
+                "key": pa.array(np.repeat(batch["key"].to_numpy(), sizes)), "unit": pa.array(chain.from_iterable(found), pa.string()),
+                "place": pa.array(chain.from_iterable(map(range, sizes)), pa.int32())})
     return rare
 
 
 def _assemble(model: Broadcast, common: Broadcast):
-    @F.pandas_udf("array<int>")
-    def assemble(texts: pd.Series, rare: pd.Series, sizes: pd.Series, rare_ids: pd.Series) -> pd.Series:
-        out = []
-        for text, own, size, own_ids in zip(texts, rare, sizes, rare_ids):
-            units = model.value.units(text)
-            ids = {}
-            if own is not None:
-                ends, packed = (4 * np.cumsum(size)).tolist(), np.asarray(own_ids, "<i4").tobytes()
-                ids = {unit: packed[a:b] for unit, a, b in zip(own.split(" "), [0, *ends], ends)}
-            # What no safe place cuts, such as one letter repeated a hundred times.
-            ids |= {u: model.value.by_library(u) for u in set(units).difference(common.value, ids)}
-            out.append(np.frombuffer(b"".join([common.value.get(u) or ids[u] for u in units]), "<i4"))
-        return pd.Series(out, dtype=object)
+    def ids_of(text: str | None, sizes: list[int] | None, rare_ids: np.ndarray) -> bytes:
+        units = model.value.units(text)
+        ids = {}
+        if sizes:
+            ends = (4 * np.cumsum(sizes)).tolist()
+            packed = rare_ids.tobytes()
+            ids = {unit: packed[a:b] for unit, a, b in zip(_rare(units, common.value), [0, *ends], ends)}
+        # What no safe place cuts, such as one letter repeated a hundred times.
+        ids |= {u: model.value.by_library(u) for u in set(units).difference(common.value, ids)}
+        return b"".join([common.value.get(u) or ids[u] for u in units])
+
+    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _portions(batches):
+            rare = (np.asarray(x.values if x.is_valid else [], "<i4") for x in batch["rare_ids"])
+            found = [ids_of(*row) for row in zip(batch["row"].field("text").to_pylist(), batch["sizes"].to_pylist(), rare)]
+            ends = np.cumsum([0, *(len(x) // 4 for x in found)])
+            ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), "<i4")))
+            yield pa.record_batch({"row": batch["row"], "ids": ids})
     return assemble
 
 
@@ -199,7 +216,7 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
     """
     context = docs.sparkSession.sparkContext
     model_everywhere = context.broadcast(model)
-    counted = (docs.select("text").mapInPandas(_count_units(model_everywhere), "unit string, n long")
+    counted = (docs.select("text").mapInArrow(_count_units(model_everywhere), "unit string, n long")
                .groupBy("unit").agg(F.sum("n").alias("n")))
     table = written(encoded_units(counted, model), "encoded-units")
     # Counts fall into a few hundred steps; the cut is the lowest one that leaves few enough units.
@@ -211,14 +228,14 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
     common = context.broadcast({u: np.asarray(ids, "<i4").tobytes() for u, ids in zip(best["unit"], best["ids"])})
 
     key = F.xxhash64("text")  # texts that share a key share the list of their rare units
-    rare = (docs.select(key.alias("key"), "text").mapInPandas(_rare_units(model_everywhere, common), "key long, unit string")
+    # A document knows its rare units by their numbers, so only their ids travel back to it.
+    rare = (docs.select(key.alias("key"), "text").mapInArrow(_rare_units(model_everywhere, common), "key long, unit string, place int")
             .join(table.select("unit", "ids"), "unit")
-            .groupBy("key").agg(F.collect_set(F.struct("unit", "ids")).alias("rare"))
-            # One text and two flat arrays take a worker far less memory than an object for each unit.
-            .select("key", F.array_join("rare.unit", " ").alias("rare"), F.transform("rare.ids", F.size).alias("sizes"),
-                    F.flatten("rare.ids").alias("rare_ids")))
-    return (docs.select(F.struct("*").alias("row"), key.alias("key")).join(rare, "key", "left")
-            .select("row", _assemble(model_everywhere, common)("row.text", "rare", "sizes", "rare_ids").alias("ids")))
+            .groupBy("key").agg(F.sort_array(F.collect_set(F.struct("place", "ids"))).alias("rare"))
+            .select("key", F.transform("rare.ids", F.size).alias("sizes"), F.flatten("rare.ids").alias("rare_ids")))
+    schema = StructType([StructField("row", docs.schema), StructField("ids", ArrayType(IntegerType()))])
+    return (docs.select(F.struct("*").alias("row"), key.alias("key")).join(rare, "key", "left").select("row", "sizes", "rare_ids")
+            .mapInArrow(_assemble(model_everywhere, common), schema))
 
 
 def decode(ids: Column, model: PieceModel) -> Column:
