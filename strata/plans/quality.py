@@ -69,7 +69,7 @@ def table_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def build_category_ancestry(categories: DataFrame) -> DataFrame:
     """Root, depth and ancestor path of every category (newest version per id), with cycles
-    flagged; walks down from the roots one hierarchy level per round."""
+    flagged."""
     latest = latest_by_key(categories.where(F.col("id").isNotNull()), ["id"], ["versao"])
     nodes = latest.select("id", F.col("categoria_pai").alias("parent"))
     return descend_from_roots(nodes)
