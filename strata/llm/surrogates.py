@@ -8,6 +8,7 @@ still match. No two values share a surrogate. All of it is built from SQL functi
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from strata.llm.corpus import read_table, written
 
-EMAIL = r"[\w.%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
+EMAIL = r"[\p{L}\p{M}\p{N}_.%+-]+@[\p{L}\p{M}\p{N}-]+(?:\.[\p{L}\p{M}\p{N}-]+)+"
 IP = r"(?<!\d)(?<!\d\.)(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)"
 #: Public, private and link-local addresses; the words of a program, such as std::add, are none.
 IPV6 = (r"(?<![\w:.])(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}"
@@ -75,14 +76,14 @@ def _word(script: str, digest: Column, syllables: int) -> Column:
 
 
 def _same_shape(value: Column, digest: Column) -> Column:
-    """Each digit and ASCII letter replaced by another of its kind; all else, and so the format, stays."""
+    """Each digit replaced by another and each letter by an ASCII one of its case; all else, and so the format, stays."""
     stream = F.concat(digest, F.sha2(digest, 256), F.sha2(F.reverse(digest), 256))
 
     def replaced(char: Column, i: Column) -> Column:
         n = F.conv(F.substring(stream, i % 94 * 2 + 1, F.lit(2)), 16, 10).cast("int")
         return (F.when(char.rlike("[0-9]"), F.substring(F.lit("0123456789"), n % 10 + 1, F.lit(1)))
-                .when(char.rlike("[a-z]"), F.substring(F.lit("abcdefghijklmnopqrstuvwxyz"), n % 26 + 1, F.lit(1)))
-                .when(char.rlike("[A-Z]"), F.substring(F.lit("ABCDEFGHIJKLMNOPQRSTUVWXYZ"), n % 26 + 1, F.lit(1)))
+                .when(char.rlike(r"\p{Lu}"), F.substring(F.lit("ABCDEFGHIJKLMNOPQRSTUVWXYZ"), n % 26 + 1, F.lit(1)))
+                .when(char.rlike(r"[\p{L}\p{M}]"), F.substring(F.lit("abcdefghijklmnopqrstuvwxyz"), n % 26 + 1, F.lit(1)))
                 .otherwise(char))
 
     return F.array_join(F.transform(F.split(value, ""), replaced), "")
@@ -200,7 +201,12 @@ def pseudonymised(docs: DataFrame, key: str) -> DataFrame:
     return marked.where(F.size("values") == 0).select("row", F.lit(0).alias("n_replaced")).unionAll(replaced)
 
 
-def documents_without_personal_data(spark: SparkSession, source_dir: str, key: str = "change-me") -> DataFrame:
-    """Every document with surrogates in place of personal data, and how many were put in."""
+def documents_without_personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document with surrogates in place of personal data, and how many were put in.
+
+    The key is the session's setting `strata.surrogates.key`. Without one a random key is drawn, which nobody
+    knows; the surrogates of two runs then differ.
+    """
+    key = spark.conf.get("strata.surrogates.key", None) or secrets.token_hex()
     docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
     return pseudonymised(docs, key).select("row.doc_id", "row.text", "n_replaced")

@@ -73,3 +73,10 @@ def test_odd_rows_pass_unchanged(spark):
     got = surrogates.pseudonymised(docs, "k").select("row.*")
     assert sorted(map(repr, got.collect())) == sorted(map(repr, docs.collect()))
     assert surrogates.pseudonymised(no_documents(spark), "k").count() == 0
+
+
+def test_addresses_with_other_letters_leave_nothing_behind(spark):
+    # The address is made up.
+    new, again = replaced(spark, ["Mail jürgen.müller@straße.example today", "jürgen.müller@straße.example"])
+    assert re.fullmatch(r"Mail [a-z]+\.[a-z]+@[a-z]+\.example\.org today", new) and again in new
+    assert not set(new.split()[1].split("@")[0].split(".")) & {"jürgen", "müller"}
