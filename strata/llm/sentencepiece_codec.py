@@ -13,7 +13,7 @@ others reach a document through a join.
 from __future__ import annotations
 
 import os
-import re
+import sys
 from collections import Counter
 from collections.abc import Iterator
 from functools import cached_property
@@ -66,35 +66,31 @@ class PieceModel:
         return {piece[i:i + 2] for piece, _, _ in self.pieces for i in range(len(piece) - 1)}
 
     @cached_property
-    def unit(self) -> re.Pattern:
-        """Pieces hold spaces at their start only, and no line feed, tab or return.
-
-        A word also ends before a sign that stands beside no letter or digit in any piece, so
-        that "end" and "end," are one unit.
-        """
-        beside = {c for pair in self.adjacent if pair[0].isalnum() or pair[1].isalnum() for c in pair}
-        signs = re.escape("".join(sorted({c for p, _, _ in self.pieces for c in p if not c.isalnum()} - beside - {SPACE, "_"})))
-        apart = f"{SPACE}*+[^\\W_]++(?=[{signs}])|" if signs else ""
-        return re.compile(f"{apart}[\n\r\t]|{SPACE}+[^{SPACE}\n\r\t]*|[^{SPACE}\n\r\t]+")
+    def joins(self) -> tuple[np.ndarray, np.ndarray]:
+        """A number for each character, and whether any piece holds two such numbers side by side."""
+        letters = sorted(set("".join(self.adjacent)))
+        number = np.zeros(sys.maxunicode + 1, "u2")
+        number[[ord(c) for c in letters]] = np.arange(1, len(letters) + 1)
+        beside = np.zeros((len(letters) + 1, len(letters) + 1), bool)
+        for first, second in self.adjacent:
+            beside[number[ord(first)], number[ord(second)]] = True
+        return number, beside
 
     def units(self, text: str | None) -> list[str]:
-        """The text with spaces marked, one put before it, cut into units."""
+        """The text with spaces marked, one put before it, cut between all characters that no piece joins."""
         if not text:
             return []
-        found = self.unit.findall(SPACE + text.replace(" ", SPACE))
-        if max(map(len, found)) > MAX_UNIT:
-            found = [u for unit in found for u in (self._cut(unit) if len(unit) > MAX_UNIT else [unit])]
-        return found
+        marked = SPACE + text.replace(" ", SPACE)
+        number, beside = self.joins
+        numbers = number[np.frombuffer(marked.encode("utf-32-le"), "<u4")]
+        ends = (np.flatnonzero(~beside[numbers[:-1], numbers[1:]]) + 1).tolist()
+        return [marked[a:b] for a, b in zip([0, *ends], [*ends, len(marked)])]
 
     def by_library(self, unit: str) -> bytes:
         """Ids of a unit too long for the lattice, packed."""
         # Behind a line feed the library adds no space of its own to the unit.
         return np.asarray(self.library.encode("\n" + unit)[2:], "<i4").tobytes()
 
-    def _cut(self, unit: str) -> list[str]:
-        ends = [i for i in range(1, len(unit)) if unit[i - 1:i + 1] not in self.adjacent]
-        return [unit[a:b] for a, b in zip([0, *ends], [*ends, len(unit)])]
-
 
 def _edge(part: str, edge: Column) -> Column:
     """Edges are longs of rank (25 bits), start (6), end (6) and id + 1 (20), so they sort by rank, then start."""
