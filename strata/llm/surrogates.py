@@ -31,14 +31,19 @@ NATIONAL = (r"(?<!\w)(?<!\w[/-])(?<!\d[.,])(?:"
             r"|0[1-9]\d{1,3}[ /-](?:\d{5,8}|\d{3,4}[ -]\d{3,5}|\d{3}[ -]\d{2}[ -]\d{2})"
             r"|0[1-9](?:[ -]\d{7,8}| \d{4} \d{4}|(?:[ .-]\d{2}){4})"
             r"|\(0\d{1,4}\) ?\d{5,8})(?!\w|[.,/-]\d)")
-NUMBER = r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])|(?<!\w)\d(?:[ -]?\d){12,18}(?!\w)"
+#: Card numbers in one piece or in the groups that stand on a card. Their last digit is a check digit.
+CARD = r"(?<!\w)(?:4\d{12}|\d{14,19}|\d{4}(?:[ -]\d{4}){3}(?:[ -]\d{3})?|\d{4}[ -]\d{6}[ -]\d{4,5})(?!\w|\.\d)"
+NUMBER = rf"(?<![\w-])\d{{3}}-\d{{2}}-\d{{4}}(?![\w-])|{CARD}"
 IBAN = r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?!\w)"
 SECRET = r"(?<!\w)(?:[0-9a-f]{32,128}|(?:AKIA|ghp_|sk-|xox[abp]-)[\w-]{12,})(?!\w)"
+#: Long hexadecimal strings are secrets behind a word that says so; others are checksums.
+SECRET_IN_TEXT = (r"(?<!\w)(?:(?=[0-9a-f]{32})(?<=(?i:key|token|secret|password|passwd|pwd|auth|bearer|credential)s?[\"']?\s{0,3}(?:[:=]|is)?\s{0,3}[\"']?)"
+                  r"[0-9a-f]{32,128}|(?:AKIA|ghp_|sk-|xox[abp]-)[\w-]{12,})(?!\w)")
 #: Titles by the gender they tell.
 WOMAN = "Mrs|Ms|Miss|Frau|Mme|Madame|Sra|Señora|Г-жа"
 MAN = "Mr|Herr|Monsieur|Sr|Señor|Г-н"
 NAME = rf"(?<!\w)(?:{WOMAN}|{MAN}|Dr|Prof)\.? \p{{Lu}}[\p{{L}}'-]+(?: \p{{Lu}}[\p{{L}}'-]+)?"
-ANY = "|".join((EMAIL, IP, IPV6, PHONE, NUMBER, IBAN, SECRET, NATIONAL, NAME))
+ANY = "|".join((EMAIL, IP, IPV6, PHONE, NUMBER, IBAN, SECRET_IN_TEXT, NATIONAL, NAME))
 
 #: Given names by gender and syllables of surnames, in Latin and in Cyrillic letters.
 WOMEN = {"latin": "Ada Clara Emma Irene Laura Marta Nora Olivia Paula Rita Sara Vera",
@@ -178,6 +183,11 @@ def assigned_surrogates(values: DataFrame, key: str) -> DataFrame:
     return _one_each(known, lambda attempt: surrogate(F.col("value"), F.col("family"), attempt, key))
 
 
+def _is_personal(value: Column) -> Column:
+    """Whether a match is personal data: what looks like a card number must have the right check digit."""
+    return ~value.rlike(f"^(?:{CARD})$") | F.call_function("luhn_check", F.translate(value, " -", ""))
+
+
 def pseudonymised(docs: DataFrame, key: str) -> DataFrame:
     """`docs` as `row` with row.text replaced, and `n_replaced`.
 
@@ -185,20 +195,21 @@ def pseudonymised(docs: DataFrame, key: str) -> DataFrame:
     equal surrogates under the same key. Texts without personal data are not moved.
     """
     found = F.regexp_extract_all("text", F.lit(ANY), F.lit(0))
-    marked = docs.select(F.struct("*").alias("row"), "text").withColumn("values", F.coalesce(found, F.array().cast("array<string>")))
-    some = written(marked.where(F.size("values") > 0).select("row", "values"), "personal-data")
-    each = some.select(F.explode("values").alias("value")).groupBy("value").count().select("value")
+    marked = docs.select(F.struct("*").alias("row"), "text").withColumn("values", F.coalesce(found, F.array().cast("array<string>"))).withColumn(
+        "n_replaced", F.size(F.filter("values", _is_personal)))
+    some = written(marked.where("n_replaced > 0").select("row", "values", "n_replaced"), "personal-data")
+    each = some.select(F.explode(F.filter("values", _is_personal)).alias("value")).groupBy("value").count().select("value")
     surrogates = assigned_surrogates(written(each, "personal-values"), key)
     # Texts that share a hash share the list of their surrogates; each value is looked up in it.
     text_key = F.xxhash64("row.text").alias("text_key")
     lists = (some.select(text_key, F.explode("values").alias("value")).distinct().join(surrogates, "value")
              .groupBy("text_key").agg(F.map_from_entries(F.collect_list(F.struct("value", "surrogate"))).alias("surrogates")))
     between = F.split("row.text", ANY, -1)
-    parts = F.zip_with(between, F.transform("values", lambda v: F.col("surrogates")[v]),
+    parts = F.zip_with(between, F.transform("values", lambda v: F.coalesce(F.col("surrogates")[v], v)),
                        lambda text, new: F.concat(text, F.coalesce(new, F.lit(""))))
     replaced = (some.select("*", text_key).join(lists, "text_key")
-                .select(F.col("row").withField("text", F.array_join(parts, "")).alias("row"), F.size("values").alias("n_replaced")))
-    return marked.where(F.size("values") == 0).select("row", F.lit(0).alias("n_replaced")).unionAll(replaced)
+                .select(F.col("row").withField("text", F.array_join(parts, "")).alias("row"), "n_replaced"))
+    return marked.where("n_replaced = 0").select("row", "n_replaced").unionAll(replaced)
 
 
 def documents_without_personal_data(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -80,3 +80,15 @@ def test_addresses_with_other_letters_leave_nothing_behind(spark):
     new, again = replaced(spark, ["Mail jürgen.müller@straße.example today", "jürgen.müller@straße.example"])
     assert re.fullmatch(r"Mail [a-z]+\.[a-z]+@[a-z]+\.example\.org today", new) and again in new
     assert not set(new.split()[1].split("@")[0].split(".")) & {"jürgen", "müller"}
+
+
+def test_time_stamps_and_checksums_stay(spark):
+    # The card number and the token are made up.
+    clean = ["At 1700000000000 or 1700000000000000 ms.", "Commit 2fd4e1c67a2d28fced849ee1bb76e7391b93eb12 broke it.",
+             "Order 4111 1111 1111 1112."]
+    assert replaced(spark, clean) == clean
+    card, token, both = replaced(spark, ["4111111111111111 27.65.9.1", 'token = "2fd4e1c67a2d28fced849ee1bb76e7391b93eb12"',
+                                         "Order 4111 1111 1111 1112 with card 4111 1111 1111 1111."])
+    assert re.fullmatch(r"\d{16,} 10\.\d+\.\d+\.\d+", card) and "4111" not in card
+    assert re.fullmatch(r'token = "[0-9a-f]{40}"', token) and "2fd4e1c6" not in token
+    assert both.startswith("Order 4111 1111 1111 1112 with card ") and "1111 1111 1111 1111" not in both
