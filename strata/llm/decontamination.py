@@ -3,8 +3,9 @@
 An edit destroys at most q of a passage's q-grams. A copy with k edits therefore still shares
 all but k q of them with the original, and they lie on diagonals (place in the text minus
 place in the passage) at most k apart. Shared q-grams are counted in overlapping bands of
-diagonals, and only bands that reach the bound are aligned. Short passages, and those without a
-q-gram of their own, are looked for word by word as they are.
+diagonals, and only bands that reach the bound are aligned. A passage is looked for by its rarest
+q-grams, by as many as its edits can't all destroy. Short passages, and those that only repeat
+themselves, are looked for word by word as they are.
 """
 
 from __future__ import annotations
@@ -28,12 +29,16 @@ BYTES_PER_EDIT = 16
 MIN_BYTES = 40
 #: Shorter ones turn up by accident. They are reported, but no document is dropped for them.
 TELLING_BYTES = 24
-#: A q-gram in more passages than this, such as a common opening, tells none of them.
+#: A q-gram in more passages than this, such as a common opening, is used only for passages with too few others.
 MOST_PASSAGES = 8
 #: Benchmark text per pass over the documents; a larger benchmark takes more passes.
 BLOCK_BYTES = 16_000_000
 #: Text searched at a time.
 TEXT_BYTES = 2_000_000
+#: Shared q-grams counted at a time, unless one text has more.
+MOST_SHARED = 4_000_000
+#: Bits of a signature, and the bytes of the short grams that set them.
+SIGNATURE_BITS, SHORT = 2048, 4
 
 _A, _B, _C = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93))
 
@@ -51,6 +56,15 @@ def _grams(text: bytes) -> np.ndarray:
     return eight[:len(text) - Q + 1] * _A + eight[Q - 8:] * _B
 
 
+def _signature(text: bytes) -> int:
+    """A bit for each gram of SHORT bytes. An edit of a passage takes at most SHORT of its bits away."""
+    bits = np.zeros(SIGNATURE_BITS, bool)
+    if len(text) >= SHORT:
+        four = np.ndarray((len(text) - SHORT + 1,), "<u4", text, 0, (1,))
+        bits[(four * np.uint32(0x9E3779B1)) >> np.uint32(33 - SIGNATURE_BITS.bit_length())] = True
+    return int.from_bytes(np.packbits(bits).tobytes())
+
+
 def _edits(passage: bytes, text: np.ndarray) -> int:
     """Fewest edits that turn the passage into a stretch of `text` that starts on one of its diagonals."""
     width = len(text) - len(passage) + 1
@@ -80,15 +94,16 @@ class Passages:
         grams, item, place, budget, bound = [], [], [], [], []
         once = [np.unique(_grams(text), return_index=True, return_counts=True) for text in self.texts]
         held, passages = np.unique(np.concatenate([g for g, _, _ in once] or [np.zeros(0, np.uint64)]), return_counts=True)
-        common = held[passages > MOST_PASSAGES]
         for n, (text, (own, first, times)) in enumerate(zip(self.texts, once)):
-            # A q-gram that the passage repeats tells no diagonal, and a common one no passage. The bound
-            # counts the others, of which an edit destroys no more than q either.
-            shared = np.isin(own, common)
-            telling = (times == 1) & ~shared & (len(text) >= MIN_BYTES)
-            length = len(text) - times[shared].sum()  # a common opening allows no more edits
+            # A q-gram that the passage repeats tells no diagonal.
+            telling = (times == 1) & (len(text) >= MIN_BYTES)
             own, first = own[telling], first[telling]
-            budget.append(max(0, min(length // BYTES_PER_EDIT, (len(own) - 1) // Q)))
+            budget.append(max(0, min(len(text) // BYTES_PER_EDIT, (len(own) - 1) // Q)))
+            # The bound counts the rare ones, of which an edit destroys no more than q either. Where
+            # all edits together could destroy these, the rarest of the common ones are added.
+            spread = passages[np.searchsorted(held, own)]
+            rarest = np.argsort(spread, kind="stable")[:max((spread <= MOST_PASSAGES).sum(), budget[-1] * Q + 1)]
+            own, first = own[rarest], first[rarest]
             bound.append(max(1, len(own) - budget[-1] * Q))
             grams.append(own)
             place.append(first)
@@ -102,6 +117,7 @@ class Passages:
         self.filter = np.zeros(1 << (64 - int(self.shift)), bool)
         self.filter[(self.grams * _C) >> self.shift] = True
 
+        self.signatures = [_signature(text) for text in self.texts]
         self.whole = sorted(set(range(len(self.texts))).difference(self.item.tolist()))
 
     @cached_property
@@ -143,6 +159,11 @@ class Passages:
         same = self.grams[entry] == grams[at]
         at, entry = at[same], entry[same]
         times = self.times[entry]
+        if times.sum() > MOST_SHARED and len(starts) > 2:
+            half = len(starts) // 2
+            first, second = (self._edited(buffer[a:b], part - a) for a, b, part in (
+                (0, starts[half] - Q, starts[:half + 1]), (starts[half], len(buffer), starts[half:])))
+            return first + [(half + text, item, edits) for text, item, edits in second]
         within = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
         entry = np.repeat(self.first[entry], times) + within
         at = np.repeat(at, times)
@@ -160,12 +181,18 @@ class Passages:
         last = after["max"].where(joins, bands["max"])
         enough = (shared >= self.bound[bands["item"]]).to_numpy()
         best: dict[tuple[int, int], int] = {}
+        near: dict[tuple[int, int], int] = {}  # signatures of stretches, whose ends are rounded so that passages share them
         for text, item, low, high in zip(*(x[enough].astype(np.int64) for x in (bands["text"], bands["item"], bands["min"], last))):
             if best.get((text, item)) == 0:
                 continue
             passage, budget = self.texts[item], int(self.budget[item])
             begin, end = low - budget, high + budget + len(passage)
             inside = max(begin, starts[text]), min(end, starts[text + 1] - Q)
+            stretch = inside[0] // 32 * 32, -(-inside[1] // 32) * 32
+            if stretch not in near:
+                near[stretch] = _signature(buffer[slice(*stretch)])
+            if (self.signatures[item] & ~near[stretch]).bit_count() > SHORT * budget:
+                continue
             if buffer.find(passage, *inside) >= 0:
                 edits = 0
             else:

@@ -91,6 +91,30 @@ def test_common_opening_costs_no_alignments(monkeypatch):
     assert len(aligned) < 20  # of 200,000 pairs that share the opening
 
 
+def test_passages_with_much_in_common_allow_as_many_edits(monkeypatch):
+    # Passages are made up: two thirds of each stand in all of them, and one has nothing of its own.
+    chance = random.Random(8)
+    common = "choose the one sentence below that is true of the city and its river: "
+    texts = [common + "".join(chance.choices("abcdefghijklmnop ", k=30)).strip() + "." for _ in range(12)]
+    texts += [common] + [common + c * 3 for c in "qrstuvwxy"]
+    passages = dec.Passages(list(range(len(texts))), texts)
+    docs = []
+    for n in range(3 * len(texts)):
+        copy = list(texts[n % len(texts)])
+        for at in chance.sample(range(len(copy)), n % 7):
+            copy[at] = "#"
+        docs.append(dec.normalised(f"some words before {''.join(copy)} and after"))
+    want = {}
+    for t, doc in enumerate(docs):
+        for i, passage in enumerate(passages.texts):
+            edits = plain_edits(passage, doc)
+            if edits <= len(passage) // dec.BYTES_PER_EDIT:
+                want[t, i] = edits
+    for most in (dec.MOST_SHARED, 100):
+        monkeypatch.setattr(dec, "MOST_SHARED", most)
+        assert {(t, i): e for t, i, e in passages.search(docs)} == want
+
+
 def test_too_short_to_drop_a_document(spark, tmp_path):
     spark.createDataFrame([(1, "Paris"), (2, "Who wrote this old novel?")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     docs = spark.createDataFrame([(1, "She lives in Paris."), (2, "Who wrote this old novel? Nobody knows.")], "doc_id long, text string")
