@@ -63,6 +63,21 @@ def _findings(value: Column, declared: DataType, path: str) -> Column:
     return _named(_json_type(value), check)
 
 
+def _declared_shape(declared: DataType) -> str:
+    """A pattern for what `schema_of_variant` says of values that hold nothing undeclared.
+
+    It lists an object's fields by name, merges the elements of a list, and says VARIANT where their types differ.
+    """
+    if isinstance(declared, StructType):
+        fields = (f"(?:{f.name}: {_declared_shape(f.dataType)}(?:, |(?=>)))?" for f in sorted(declared.fields, key=lambda f: f.name))
+        shape = f"OBJECT<{''.join(fields)}>"
+    elif isinstance(declared, ArrayType):
+        shape = f"ARRAY<{_declared_shape(declared.elementType)}>"
+    else:
+        shape = {"string": "STRING", "boolean": "BOOLEAN", "number": r"BIGINT|DOUBLE|DECIMAL\(\d+,\d+\)"}[_expected(declared)]
+    return f"(?:VOID|{shape})"
+
+
 def undeclared_fields(lines: DataFrame, schema: StructType) -> DataFrame:
     """Undeclared fields in JSON lines (column `value`), and declared ones of another JSON type.
 
@@ -70,7 +85,9 @@ def undeclared_fields(lines: DataFrame, schema: StructType) -> DataFrame:
     for the elements of a list. An undeclared object or list counts as a whole. Null fits every declared field.
     Lines that are no JSON object belong to the ingest's quarantine and are left out.
     """
-    records = lines.select(F.try_parse_json("value").alias("record")).where(F.schema_of_variant("record").startswith("OBJECT"))
+    # Most lines are as declared, which their shape tells. Only the others are searched field by field.
+    records = lines.select(F.try_parse_json("value").alias("record")).where(
+        F.schema_of_variant("record").rlike(rf"^(?!{_declared_shape(schema)}\z)OBJECT<"))
     found = records.select(F.explode(F.array_distinct(_findings(F.col("record"), schema, ""))).alias("f"))
     return found.groupBy("f.path", "f.json_type").agg(F.count("*").alias("lines"))
 

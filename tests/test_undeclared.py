@@ -1,8 +1,11 @@
 """Fields beyond a declared schema, in JSON lines made up for the test."""
 
+import re
+
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from strata.sources.undeclared import undeclared_fields
+from strata.sources.undeclared import _declared_shape, undeclared_fields
 
 SCHEMA = ("id string, n bigint, price double, ok boolean, tags array<string>, who struct<id: string, name: string>, "
           "parts array<struct<id: string, sub: array<struct<v: double>>>>")
@@ -33,3 +36,14 @@ def test_other_types(spark):
 
 def test_unreadable_lines_are_left_out(spark):
     assert _found(spark, '{"id": "a"', "", "5", "[1]", "null") == {}
+
+
+def test_shape_tells_declared_lines(spark):
+    declared = ['{"id": "a", "n": 1, "price": 2.5, "ok": true, "tags": ["x", null], "who": {"name": "b", "id": null}, "parts": [{"sub": [{"v": 1e300}, {}]}, null]}',
+                "{}", '{"who": {}, "tags": [], "parts": [], "n": 12345678901234567890123}']
+    others = ['{"n: BIGINT, ok": 1}', '{"tags": ["x", 1]}', '{"parts": [{"sub": [{"v": 1}, {"v": 2, "u": null}]}]}', '{"ID": "a"}', '{"zz": null}', '{"ok": "true"}']
+    df = spark.createDataFrame([(line,) for line in declared + others], "value string")
+    shapes = {r[0]: r[1] for r in df.select("value", F.schema_of_variant(F.parse_json("value"))).collect()}
+    pattern = _declared_shape(StructType.fromDDL(SCHEMA))
+    assert [line for line in declared + others if re.fullmatch(pattern, shapes[line])] == declared
+    assert sum(_found(spark, *others).values()) == len(others)
