@@ -1,13 +1,14 @@
 """SentencePiece encoding and decoding as joins.
 
-A text is cut into units that no piece can span. Each distinct unit is encoded once: its
-substrings are joined to the piece table, the matches form a lattice over the unit, and a
+A text is cut into units that no piece can span. Each of the commonest units is encoded once:
+its substrings are joined to the piece table, the matches form a lattice over the unit, and a
 higher-order aggregate folds the lattice into one path. The scores of a BPE model are merge
 ranks, and the path with the best sum is not the one that the model was trained with. The
 fold therefore applies the edges by rank, each where it joins exactly two symbols.
 
-Documents then put their units' ids together. The commonest units are sent to every task, the
-others reach a document through a join.
+Documents then put their units' ids together. The commonest units are sent to every task. The
+others stand in few documents each, and there are too many to send: the task that reads the
+document joins their symbols by the same ranks, so neither texts nor rare units are shuffled back.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,10 +35,14 @@ MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
 #: A unit's boundaries are the bits of one long.
 MAX_UNIT = 60
+#: A symbol is a piece's id or a character's code behind all ids.
+SYMBOL_BITS = 21
+#: What two symbols make that no piece joins: ranks behind all others.
+NOTHING = 2 ** 62
 #: Units that every task gets: this many of the commonest, none longer than MAX_UNIT.
 COMMON_UNITS = 2 ** 17
-#: Texts whose units a worker holds at a time.
-TEXTS_AT_ONCE = 300
+#: Bytes of text whose units a worker holds at a time; a longer text is taken alone.
+BYTES_AT_ONCE = 2 ** 20
 
 
 class PieceModel:
@@ -86,6 +92,75 @@ class PieceModel:
         ends = (np.flatnonzero(~beside[numbers[:-1], numbers[1:]]) + 1).tolist()
         return [marked[a:b] for a, b in zip([0, *ends], [*ends, len(marked)])]
 
+    @cached_property
+    def symbols(self) -> np.ndarray:
+        """The symbol of each character: the id of its piece, or, without one, its code behind all ids."""
+        symbols = np.arange(sys.maxunicode + 1) + self.library.get_piece_size()
+        for piece, i, _ in self.pieces:
+            if len(piece) == 1:
+                symbols[ord(piece)] = i
+        return symbols
+
+    @cached_property
+    def merges(self) -> tuple[np.ndarray, np.ndarray]:
+        """Every two symbols that make a piece, sorted, and what they make: its rank and its id."""
+        ids = {piece: i for piece, i, _ in self.pieces}
+        ranks = {score: rank for rank, score in enumerate(sorted({s for _, _, s in self.pieces}, reverse=True))}
+        found = []
+        for piece, i, score in self.pieces:
+            for cut in range(1, len(piece)):
+                pair = [int(self.symbols[ord(x)]) if len(x) == 1 else ids.get(x) for x in (piece[:cut], piece[cut:])]
+                if None not in pair:
+                    found.append((pair[0] << SYMBOL_BITS | pair[1], ranks[score] << SYMBOL_BITS | i))
+        pairs, made = np.array([(-1, NOTHING), *sorted(found)]).T.copy()
+        return pairs, made
+
+    def _made(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        pairs, made = self.merges
+        wanted = left << SYMBOL_BITS | right
+        place = np.searchsorted(pairs, wanted, "right") - 1
+        return np.where(pairs[place] == wanted, made[place], NOTHING)
+
+    def merged(self, units: list[str]) -> list[bytes]:
+        """Packed ids of each unit: of all neighbours in it that make a piece, those of the best rank join first."""
+        sizes = np.fromiter(map(len, units), int, len(units))
+        symbols = self.symbols[np.frombuffer("".join(units).encode("utf-32-le"), "<u4")]
+        unit = np.repeat(np.arange(len(units)), sizes)
+        made = np.full(len(symbols), NOTHING)
+        made[:-1] = np.where(unit[:-1] == unit[1:], self._made(symbols[:-1], symbols[1:]), NOTHING)
+        done = []
+        while len(symbols):
+            starts = np.flatnonzero(np.diff(unit, prepend=-1))
+            lengths = np.diff(starts, append=len(unit))
+            # The first of equal ranks is the leftmost, as its place in the unit comes behind the rank.
+            order = (made >> SYMBOL_BITS << SYMBOL_BITS) + np.arange(len(unit)) - np.repeat(starts, lengths)
+            best = np.minimum.reduceat(order, starts)
+            goes_on = best < NOTHING
+            stays = np.repeat(goes_on, lengths)
+            done.append((unit[~stays], symbols[~stays]))
+            at = (starts + best % 2 ** SYMBOL_BITS)[goes_on]
+            symbols[at] = made[at] % 2 ** SYMBOL_BITS
+            stays[at + 1] = False
+            at = np.cumsum(stays)[at] - 1
+            unit, symbols, made = unit[stays], symbols[stays], made[stays]
+            for left in (at, at[at > 0] - 1):
+                right = np.minimum(left + 1, len(unit) - 1)
+                made[left] = np.where((unit[left] == unit[right]) & (left < right), self._made(symbols[left], symbols[right]), NOTHING)
+        return self._packed(np.concatenate([u for u, _ in done]), np.concatenate([s for _, s in done]), len(units)) if done else []
+
+    def _packed(self, unit: np.ndarray, symbols: np.ndarray, n: int) -> list[bytes]:
+        """Symbols as ids, a character without a piece as its UTF-8 bytes."""
+        order = np.argsort(unit, kind="stable")
+        unit, symbols = unit[order], symbols[order]
+        size, first_byte = self.library.get_piece_size(), self.library.piece_to_id("<0x00>")
+        ends = 4 * np.cumsum(np.bincount(unit, minlength=n))
+        packed = symbols.astype("<i4").tobytes()
+        ids = [packed[a:b] for a, b in zip([0, *ends.tolist()], ends.tolist())]
+        for i in np.unique(unit[symbols >= size]).tolist():
+            parts = ([s] if s < size else [first_byte + b for b in chr(s - size).encode()] for s in np.frombuffer(ids[i], "<i4").tolist())
+            ids[i] = np.fromiter(chain.from_iterable(parts), "<i4").tobytes()
+        return ids
+
     def by_library(self, unit: str) -> bytes:
         """Ids of a unit too long for the lattice, packed."""
         # Behind a line feed the library adds no space of its own to the unit.
@@ -150,54 +225,48 @@ def encoded_units(units: DataFrame, model: PieceModel) -> DataFrame:
             .select("unit", "n", F.flatten(F.transform(path, ids)).alias("ids")))
 
 
-def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """So few texts at a time that their units take a worker little memory."""
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[str | None]]]:
+    """Rows and their texts, so few at a time that their units take a worker little memory."""
     for batch in batches:
-        for start in range(0, len(batch), TEXTS_AT_ONCE):
-            yield batch.slice(start, TEXTS_AT_ONCE)
+        texts = batch["row"].field("text")
+        portion = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(), dtype=int) // BYTES_AT_ONCE
+        ends = [*(np.flatnonzero(np.diff(portion)) + 1).tolist(), len(batch)]
+        for start, end in zip([0, *ends], ends):
+            yield batch.slice(start, end - start), texts.slice(start, end - start).to_pylist()
 
 
 def _count_units(model: Broadcast):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _portions(batches):
-            found = Counter(chain.from_iterable(map(model.value.units, batch["text"].to_pylist())))
+        for _, texts in _portions(batches):
+            found = Counter(chain.from_iterable(map(model.value.units, texts)))
             found = {unit: n for unit, n in found.items() if len(unit) <= MAX_UNIT}
             yield pa.record_batch({"unit": pa.array(found, pa.string()), "n": pa.array(found.values(), pa.int64())})
     return count
 
 
-def _rare(units: list[str], common: dict[str, bytes]) -> list[str]:
-    """The different units that not every task knows, in the order in which they are numbered."""
-    return sorted(u for u in set(units).difference(common) if len(u) <= MAX_UNIT)
-
-
-def _rare_units(model: Broadcast, common: Broadcast):
-    def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _portions(batches):
-            found = [_rare(model.value.units(text), common.value) for text in batch["text"].to_pylist()]
-            sizes = [len(x) for x in found]
-            yield pa.record_batch({
-                "key": pa.array(np.repeat(batch["key"].to_numpy(), sizes)), "unit": pa.array(chain.from_iterable(found), pa.string()),
-                "place": pa.array(chain.from_iterable(map(range, sizes)), pa.int32())})
-    return rare
+def _common_units(docs: DataFrame, model: PieceModel, model_everywhere: Broadcast) -> dict[str, bytes]:
+    """Packed ids of the commonest units."""
+    counted = written(docs.mapInArrow(_count_units(model_everywhere), "unit string, n long")
+                      .groupBy("unit").agg(F.sum("n").alias("n")), "units")
+    # Counts fall into a few hundred steps; the cut is the lowest one that leaves few enough units.
+    step = F.floor(F.log2("n") * 8)
+    sizes = counted.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect()
+    total = np.cumsum([r["count"] for r in sizes])
+    lowest = min((r["step"] for r, units in zip(sizes, total) if units <= COMMON_UNITS), default=np.inf)
+    best = encoded_units(counted.where(step >= float(lowest)), model).select("unit", "ids").toPandas()
+    return {u: np.asarray(ids, "<i4").tobytes() for u, ids in zip(best["unit"], best["ids"])}
 
 
 def _assemble(model: Broadcast, common: Broadcast):
-    def ids_of(text: str | None, sizes: list[int] | None, rare_ids: np.ndarray) -> bytes:
-        units = model.value.units(text)
-        ids = {}
-        if sizes:
-            ends = (4 * np.cumsum(sizes)).tolist()
-            packed = rare_ids.tobytes()
-            ids = {unit: packed[a:b] for unit, a, b in zip(_rare(units, common.value), [0, *ends], ends)}
-        # What no safe place cuts, such as one letter repeated a hundred times.
-        ids |= {u: model.value.by_library(u) for u in set(units).difference(common.value, ids)}
-        return b"".join([common.value.get(u) or ids[u] for u in units])
-
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _portions(batches):
-            rare = (np.asarray(x.values if x.is_valid else [], "<i4") for x in batch["rare_ids"])
-            found = [ids_of(*row) for row in zip(batch["row"].field("text").to_pylist(), batch["sizes"].to_pylist(), rare)]
+        for batch, texts in _portions(batches):
+            units = [model.value.units(text) for text in texts]
+            rare = set(chain.from_iterable(units)).difference(common.value)
+            # What no safe place cuts, such as one letter repeated a hundred times.
+            known = {u: model.value.by_library(u) for u in rare if len(u) > MAX_UNIT}
+            short = list(rare.difference(known))
+            known |= zip(short, model.value.merged(short))
+            found = [b"".join([common.value.get(u) or known[u] for u in row]) for row in units]
             ends = np.cumsum([0, *(len(x) // 4 for x in found)])
             ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), "<i4")))
             yield pa.record_batch({"row": batch["row"], "ids": ids})
@@ -212,26 +281,9 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
     """
     context = docs.sparkSession.sparkContext
     model_everywhere = context.broadcast(model)
-    counted = (docs.select("text").mapInArrow(_count_units(model_everywhere), "unit string, n long")
-               .groupBy("unit").agg(F.sum("n").alias("n")))
-    table = written(encoded_units(counted, model), "encoded-units")
-    # Counts fall into a few hundred steps; the cut is the lowest one that leaves few enough units.
-    step = F.floor(F.log2("n") * 8)
-    sizes = table.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect()
-    total = np.cumsum([r["count"] for r in sizes])
-    lowest = min((r["step"] for r, units in zip(sizes, total) if units <= COMMON_UNITS), default=np.inf)
-    best = table.where(step >= float(lowest)).select("unit", "ids").toPandas()
-    common = context.broadcast({u: np.asarray(ids, "<i4").tobytes() for u, ids in zip(best["unit"], best["ids"])})
-
-    key = F.xxhash64("text")  # texts that share a key share the list of their rare units
-    # A document knows its rare units by their numbers, so only their ids travel back to it.
-    rare = (docs.select(key.alias("key"), "text").mapInArrow(_rare_units(model_everywhere, common), "key long, unit string, place int")
-            .join(table.select("unit", "ids"), "unit")
-            .groupBy("key").agg(F.sort_array(F.collect_set(F.struct("place", "ids"))).alias("rare"))
-            .select("key", F.transform("rare.ids", F.size).alias("sizes"), F.flatten("rare.ids").alias("rare_ids")))
+    common = context.broadcast(_common_units(docs.select(F.struct("text").alias("row")), model, model_everywhere))
     schema = StructType([StructField("row", docs.schema), StructField("ids", ArrayType(IntegerType()))])
-    return (docs.select(F.struct("*").alias("row"), key.alias("key")).join(rare, "key", "left").select("row", "sizes", "rare_ids")
-            .mapInArrow(_assemble(model_everywhere, common), schema))
+    return docs.select(F.struct("*").alias("row")).mapInArrow(_assemble(model_everywhere, common), schema)
 
 
 def decode(ids: Column, model: PieceModel) -> Column:

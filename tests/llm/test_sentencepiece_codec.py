@@ -36,3 +36,19 @@ def test_odd_rows(spark):
     assert got.count() == docs.count() and got.where("not restored").count() == 0
     assert {r.doc_id for r in got.where("n_tokens = 0").collect()} == {2, 3}
     assert codec.encode_documents(spark, no_documents(spark), "").count() == 0
+
+
+def test_texts_are_not_shuffled(spark, model, monkeypatch):
+    """Rare units are encoded where their text is read, so the disk needed does not grow with the texts."""
+    monkeypatch.setattr(codec, "COMMON_UNITS", 0)
+    encoded = codec.encode(spark.createDataFrame([("a rare wordling",), (None,)], "text string").repartition(2), model)
+    plan = encoded._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and "Aggregate" not in plan
+
+
+def test_merging_symbols_equals_the_library(model):
+    chance = random.Random(7)
+    letters = "▁aaabcdeeeinorstßéя漢\U0001f600"
+    units = ["".join(chance.choices(letters, k=chance.randint(1, codec.MAX_UNIT))) for _ in range(2000)]
+    assert model.merged(units) == [model.by_library(u) for u in units]
+    assert model.merged([]) == []
