@@ -2,7 +2,8 @@ import os
 import tempfile
 
 from strata.plans import sales, tracker
-from strata.sources.lake import VersionedTable, layer_scan, layer_sink, read_source
+from strata.operators.relate import latest_by_key
+from strata.sources.lake import UpsertedTable, VersionedTable, layer_scan, layer_sink, read_source
 from strata.sources.publish import same_rows
 
 
@@ -61,3 +62,20 @@ def test_copies_are_compared_as_multisets(spark):
     assert same_rows(table(), table())
     for other in [table(x, x, y), table(x, y), table(x, y, z), table(y, y, y)]:
         assert not same_rows(table(x, y, y), other)
+
+
+def test_upsert_writes_only_what_it_adds_or_replaces(spark, tmp_path):
+    schema = "id bigint, version int"
+    table = UpsertedTable(spark, str(tmp_path / "t"), "id")
+
+    def newest(rows):
+        return latest_by_key(rows, ["id"], ["version"])
+
+    batches = [[(None, 1), (1, 1), (2, 5), *((i, 1) for i in range(10, 100))], [(None, 2), (2, 4), (3, 1)], [(2, 6), (3, 1)]]
+    for batch in batches:
+        table.upsert(spark.createDataFrame(batch, schema), newest)
+    got = {r.id: r.version for r in UpsertedTable(spark, table.root, "id").current().where("id is null or id < 10").collect()}
+    assert got == {None: 2, 1: 1, 2: 6, 3: 1}
+    assert table.current().count() == 94
+    written = {r.part: r["count"] for r in spark.read.parquet(f"{table.root}/rows").groupBy("part").count().collect()}
+    assert written == {2: 93, 4: 3, 5: 2, 6: 2, 7: 2}
