@@ -15,10 +15,8 @@ from __future__ import annotations
 
 import os
 import sys
-from collections import Counter
 from collections.abc import Iterator
 from functools import cached_property
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +35,8 @@ SPACE = "▁"
 MAX_UNIT = 60
 #: A symbol is a piece's id or a character's code behind all ids.
 SYMBOL_BITS = 21
+#: Ranks stand before the place in an array of characters.
+PLACE_BITS = 40
 #: What two symbols make that no piece joins: ranks behind all others.
 NOTHING = 2 ** 62
 #: Units that every task gets: this many of the commonest, none longer than MAX_UNIT.
@@ -82,15 +82,22 @@ class PieceModel:
             beside[number[ord(first)], number[ord(second)]] = True
         return number, beside
 
-    def units(self, text: str | None) -> list[str]:
-        """The text with spaces marked, one put before it, cut between all characters that no piece joins."""
-        if not text:
-            return []
-        marked = SPACE + text.replace(" ", SPACE)
+    def units(self, texts: list[str | None]) -> tuple[pa.Array, np.ndarray]:
+        """The texts' units, cut between all characters that no piece joins, and how many stand before the end of each text."""
+        # Spaces are marked, and one is put before each text.
+        marked = [SPACE + text.replace(" ", SPACE) if text else "" for text in texts]
+        ends = np.cumsum(np.fromiter(map(len, marked), int, len(marked)))
+        whole = "".join(marked)
         number, beside = self.joins
-        numbers = number[np.frombuffer(marked.encode("utf-32-le"), "<u4")]
-        ends = (np.flatnonzero(~beside[numbers[:-1], numbers[1:]]) + 1).tolist()
-        return [marked[a:b] for a, b in zip([0, *ends], [*ends, len(marked)])]
+        numbers = number[np.frombuffer(whole.encode("utf-32-le"), "<u4")]
+        cuts = np.ones(len(numbers) + 1, bool)
+        cuts[1:-1] = ~beside[numbers[:-1], numbers[1:]]
+        cuts[ends] = True
+        data = whole.encode()
+        # As signed numbers, all bytes of a character but its first are below -64.
+        offsets = np.flatnonzero(np.frombuffer(data + b" ", "i1") >= -64)[cuts]
+        units = pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data))
+        return units, np.searchsorted(np.flatnonzero(cuts), ends)
 
     @cached_property
     def symbols(self) -> np.ndarray:
@@ -102,8 +109,8 @@ class PieceModel:
         return symbols
 
     @cached_property
-    def merges(self) -> tuple[np.ndarray, np.ndarray]:
-        """Every two symbols that make a piece, sorted, and what they make: its rank and its id."""
+    def merges(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Every two symbols that make a piece, sorted, and the rank and the id of what they make."""
         ids = {piece: i for piece, i, _ in self.pieces}
         ranks = {score: rank for rank, score in enumerate(sorted({s for _, _, s in self.pieces}, reverse=True))}
         found = []
@@ -111,55 +118,54 @@ class PieceModel:
             for cut in range(1, len(piece)):
                 pair = [int(self.symbols[ord(x)]) if len(x) == 1 else ids.get(x) for x in (piece[:cut], piece[cut:])]
                 if None not in pair:
-                    found.append((pair[0] << SYMBOL_BITS | pair[1], ranks[score] << SYMBOL_BITS | i))
-        pairs, made = np.array([(-1, NOTHING), *sorted(found)]).T.copy()
-        return pairs, made
+                    found.append((pair[0] << SYMBOL_BITS | pair[1], ranks[score] << PLACE_BITS, i))
+        pairs, order, made = np.array([*sorted(found), (NOTHING, NOTHING, -1)]).T.copy()
+        return pairs, order, made
 
-    def _made(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        pairs, made = self.merges
-        wanted = left << SYMBOL_BITS | right
-        place = np.searchsorted(pairs, wanted, "right") - 1
-        return np.where(pairs[place] == wanted, made[place], NOTHING)
+    def _made(self, symbols: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """What the symbols at two places make: its rank with the left place behind it, and its id."""
+        pairs, order, made = self.merges
+        wanted = symbols[left] << SYMBOL_BITS | symbols[right]
+        found = np.searchsorted(pairs, wanted)
+        return np.where(pairs[found] == wanted, order[found] + left, NOTHING), made[found]
 
     def merged(self, units: list[str]) -> list[bytes]:
         """Packed ids of each unit: of all neighbours in it that make a piece, those of the best rank join first."""
-        sizes = np.fromiter(map(len, units), int, len(units))
-        symbols = self.symbols[np.frombuffer("".join(units).encode("utf-32-le"), "<u4")]
-        unit = np.repeat(np.arange(len(units)), sizes)
-        made = np.full(len(symbols), NOTHING)
-        made[:-1] = np.where(unit[:-1] == unit[1:], self._made(symbols[:-1], symbols[1:]), NOTHING)
-        done = []
-        while len(symbols):
-            starts = np.flatnonzero(np.diff(unit, prepend=-1))
-            lengths = np.diff(starts, append=len(unit))
-            # The first of equal ranks is the leftmost, as its place in the unit comes behind the rank.
-            order = (made >> SYMBOL_BITS << SYMBOL_BITS) + np.arange(len(unit)) - np.repeat(starts, lengths)
-            best = np.minimum.reduceat(order, starts)
-            goes_on = best < NOTHING
-            stays = np.repeat(goes_on, lengths)
-            done.append((unit[~stays], symbols[~stays]))
-            at = (starts + best % 2 ** SYMBOL_BITS)[goes_on]
-            symbols[at] = made[at] % 2 ** SYMBOL_BITS
-            stays[at + 1] = False
-            at = np.cumsum(stays)[at] - 1
-            unit, symbols, made = unit[stays], symbols[stays], made[stays]
-            for left in (at, at[at > 0] - 1):
-                right = np.minimum(left + 1, len(unit) - 1)
-                made[left] = np.where((unit[left] == unit[right]) & (left < right), self._made(symbols[left], symbols[right]), NOTHING)
-        return self._packed(np.concatenate([u for u, _ in done]), np.concatenate([s for _, s in done]), len(units)) if done else []
-
-    def _packed(self, unit: np.ndarray, symbols: np.ndarray, n: int) -> list[bytes]:
+        if not units:
+            return []
+        last = np.cumsum(np.fromiter(map(len, units), int, len(units)))
+        n = int(last[-1])
+        # The place behind all others stands for what is outside of a unit. No piece has its symbol, nor that of a joined place.
+        symbols = np.append(self.symbols[np.frombuffer("".join(units).encode("utf-32-le"), "<u4")], -1)
+        before, behind = np.arange(-1, n), np.minimum(np.arange(1, n + 2), n)
+        before[np.append(0, last[:-1])] = behind[last - 1] = n
+        order, made = self._made(symbols, np.arange(n + 1), behind)
+        starts, ends = np.append(0, last[:-1]), last
+        while len(starts):
+            # Of equal ranks the leftmost is first.
+            best = np.minimum.reduceat(order, np.stack([starts, ends], 1).ravel())[::2]
+            starts, ends, best = (x[best < NOTHING] for x in (starts, ends, best))
+            at = best % 2 ** PLACE_BITS
+            joined = behind[at]
+            symbols[at], symbols[joined], order[joined] = made[at], -1, NOTHING
+            behind[at] = behind[joined]
+            before[behind[at]] = at
+            for left in (at, before[at]):
+                order[left], made[left] = self._made(symbols, left, behind[left])
+        return self._packed(symbols[:-1], last)
+
+    def _packed(self, symbols: np.ndarray, ends: np.ndarray) -> list[bytes]:
         """Symbols as ids, a character without a piece as its UTF-8 bytes."""
-        order = np.argsort(unit, kind="stable")
-        unit, symbols = unit[order], symbols[order]
         size, first_byte = self.library.get_piece_size(), self.library.piece_to_id("<0x00>")
-        ends = 4 * np.cumsum(np.bincount(unit, minlength=n))
-        packed = symbols.astype("<i4").tobytes()
-        ids = [packed[a:b] for a, b in zip([0, *ends.tolist()], ends.tolist())]
-        for i in np.unique(unit[symbols >= size]).tolist():
-            parts = ([s] if s < size else [first_byte + b for b in chr(s - size).encode()] for s in np.frombuffer(ids[i], "<i4").tolist())
-            ids[i] = np.fromiter(chain.from_iterable(parts), "<i4").tobytes()
-        return ids
+        width = (symbols >= 0).astype(int)
+        for code in (0x80, 0x800, 0x10000):
+            width += symbols >= size + code
+        ids = np.repeat(symbols, width)
+        without = "".join(map(chr, (symbols[symbols >= size] - size).tolist()))
+        ids[ids >= size] = first_byte + np.frombuffer(without.encode(), "u1").astype(int)
+        packed = ids.astype("<i4").tobytes()
+        ends = (4 * np.cumsum(width)[ends - 1]).tolist()
+        return [packed[a:b] for a, b in zip([0, *ends], ends)]
 
     def by_library(self, unit: str) -> bytes:
         """Ids of a unit too long for the lattice, packed."""
@@ -238,14 +244,21 @@ def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatc
 def _count_units(model: Broadcast):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, texts in _portions(batches):
-            found = Counter(chain.from_iterable(map(model.value.units, texts)))
-            found = {unit: n for unit, n in found.items() if len(unit) <= MAX_UNIT}
-            yield pa.record_batch({"unit": pa.array(found, pa.string()), "n": pa.array(found.values(), pa.int64())})
+            found = model.value.units(texts)[0].value_counts()
+            unit = found.field("values")
+            counts = pa.record_batch({"unit": unit.cast(pa.string()), "n": found.field("counts")})
+            yield counts.filter(pc.less_equal(pc.utf8_length(unit), MAX_UNIT))
     return count
 
 
-def _common_units(docs: DataFrame, model: PieceModel, model_everywhere: Broadcast) -> dict[str, bytes]:
-    """Packed ids of the commonest units."""
+def _lists(packed: list[bytes]) -> pa.Array:
+    """Packed ids as lists."""
+    ends = np.cumsum([0, *(len(ids) // 4 for ids in packed)])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(packed), "<i4")))
+
+
+def _common_units(docs: DataFrame, model: PieceModel, model_everywhere: Broadcast) -> tuple[pa.Array, pa.Array]:
+    """The commonest units and their ids."""
     counted = written(docs.mapInArrow(_count_units(model_everywhere), "unit string, n long")
                       .groupBy("unit").agg(F.sum("n").alias("n")), "units")
     # Counts fall into a few hundred steps; the cut is the lowest one that leaves few enough units.
@@ -254,21 +267,24 @@ def _common_units(docs: DataFrame, model: PieceModel, model_everywhere: Broadcas
     total = np.cumsum([r["count"] for r in sizes])
     lowest = min((r["step"] for r, units in zip(sizes, total) if units <= COMMON_UNITS), default=np.inf)
     best = encoded_units(counted.where(step >= float(lowest)), model).select("unit", "ids").toPandas()
-    return {u: np.asarray(ids, "<i4").tobytes() for u, ids in zip(best["unit"], best["ids"])}
+    return pa.array(best["unit"], pa.large_string()), _lists([np.asarray(ids, "<i4").tobytes() for ids in best["ids"]])
 
 
 def _assemble(model: Broadcast, common: Broadcast):
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        common_units, common_ids = common.value
         for batch, texts in _portions(batches):
-            units = [model.value.units(text) for text in texts]
-            rare = set(chain.from_iterable(units)).difference(common.value)
+            units, ends = model.value.units(texts)
+            units = units.dictionary_encode()
+            place = pc.index_in(units.dictionary, common_units)
+            rare = units.dictionary.filter(place.is_null()).to_numpy(zero_copy_only=False).tolist()
             # What no safe place cuts, such as one letter repeated a hundred times.
             known = {u: model.value.by_library(u) for u in rare if len(u) > MAX_UNIT}
-            short = list(rare.difference(known))
+            short = [u for u in rare if u not in known]
             known |= zip(short, model.value.merged(short))
-            found = [b"".join([common.value.get(u) or known[u] for u in row]) for row in units]
-            ends = np.cumsum([0, *(len(x) // 4 for x in found)])
-            ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), "<i4")))
+            place = pc.replace_with_mask(place, place.is_null(), pa.array(range(len(common_ids), len(common_ids) + len(rare)), pa.int32()))
+            found = pa.concat_arrays([common_ids, _lists([known[u] for u in rare])]).take(place.take(units.indices))
+            ids = pa.ListArray.from_arrays(found.offsets.take(pa.array([0, *ends])), found.values)
             yield pa.record_batch({"row": batch["row"], "ids": ids})
     return assemble
 
@@ -309,6 +325,6 @@ def document_pieces(spark: SparkSession, source_dir: str) -> DataFrame:
 def encode_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """(doc_id, ids, n_tokens, restored) for each row of `docs`."""
     model = _model()
-    original = F.translate(F.coalesce("row.text", F.lit("")), SPACE, " ")
+    original = F.replace(F.coalesce("row.text", F.lit("")), F.lit(SPACE), F.lit(" "))
     return encode(docs.select("doc_id", "text"), model).select(
         "row.doc_id", "ids", F.size("ids").alias("n_tokens"), (decode(F.col("ids"), model) == original).alias("restored"))

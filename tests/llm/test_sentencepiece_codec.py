@@ -2,7 +2,10 @@
 
 import os
 import random
+import time
+from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -52,3 +55,31 @@ def test_merging_symbols_equals_the_library(model):
     units = ["".join(chance.choices(letters, k=chance.randint(1, codec.MAX_UNIT))) for _ in range(2000)]
     assert model.merged(units) == [model.by_library(u) for u in units]
     assert model.merged([]) == []
+
+
+def test_units_end_with_their_text_and_where_no_piece_joins(model):
+    texts = [None, "", "two  words", " ", "é漢\U0001f600x", "", "x"]
+    units, ends = model.units(texts)
+    cut = [units.to_pylist()[a:b] for a, b in zip([0, *ends], ends)]
+    assert ["".join(u) for u in cut] == ["▁" + t.replace(" ", "▁") if t else "" for t in texts]
+    for text in cut:
+        assert all(len(u) == 1 or {u[i:i + 2] for i in range(len(u) - 1)} <= model.adjacent for u in text)
+        assert not any(a[-1] + b[0] in model.adjacent for a, b in zip(text, text[1:]))
+    assert model.units([])[0].to_pylist() == []
+
+
+def test_counting_units_costs_little(model):
+    """Units are cut and counted in whole arrays, in a fraction of the time that the library takes to encode the texts."""
+    chance = random.Random(3)
+    words = ["".join(chance.choices("aaabcdeeeinorst", k=chance.randint(1, 9))) for _ in range(5000)]
+    texts = [", ".join(chance.choices(words, k=300)) for _ in range(500)]
+    batch = pa.record_batch({"row": pa.StructArray.from_arrays([pa.array(texts)], ["text"])})
+    count = codec._count_units(SimpleNamespace(value=model))
+
+    def seconds(work) -> float:
+        start = time.process_time()
+        work()
+        return time.process_time() - start
+
+    ours = min(seconds(lambda: list(count([batch]))) for _ in range(5))
+    assert ours < 0.3 * min(seconds(lambda: [model.library.encode(t) for t in texts]) for _ in range(3))
